@@ -30,6 +30,8 @@ CODES_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("t
                              T.StructField("short_codes", T.StringType())])
 LABELS_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
                               T.StructField("labels", T.StringType())])
+PAIRS_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("text_admission", T.StringType()),
+                             T.StructField("text_discharge", T.StringType())])
 
 
 # --- cohort -----------------------------------------------------------------
@@ -125,6 +127,129 @@ def write_task_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_and_read(spark, mortality_rows(spark, data_dir), "mortality_splits", MORTALITY_SCHEMA)
 
 
+def length_of_stay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tk.length_of_stay_task(t.notes, t.admissions, t.patient_splits)
+
+
+def length_of_stay_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length-of-stay dataset written as one quoted CSV folder per split, shuffled with seed 123."""
+    return _write_and_read(spark, length_of_stay_rows(spark, data_dir), "length_of_stay_task", LOS_SCHEMA)
+
+
+def _facts(t: Tables, kind: str) -> DataFrame:
+    return t.diagnoses if kind == "diagnosis" else t.procedures
+
+
+def code_group_rows(spark: SparkSession, data_dir: str, kind: str = "diagnosis") -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tk.code_group_task(t.notes, t.admissions, _facts(t, kind), t.patient_splits, kind)
+
+
+def _code_group_task(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Grouped-code dataset and its first-seen code vocabulary, both written; returns the dataset."""
+    t = Tables(spark, data_dir)
+    out = new_output_dir(spark, f"{kind}_task")
+    tf.write_task_splits(code_group_rows(spark, data_dir, kind), out + "/splits", ["id", "text", "short_codes"])
+    vocab = lb.label_vocabulary(_facts(t, kind), kind)
+    tf.write_vocabulary(tf.vocabulary_line(vocab, "short_code", "position"), out + "/vocabulary")
+    return tf.read_task_splits(spark, out + "/splits", CODES_SCHEMA)
+
+
+def diagnosis_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _code_group_task(spark, data_dir, "diagnosis")
+
+
+def procedure_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _code_group_task(spark, data_dir, "procedure")
+
+
+def code_hierarchy_rows(spark: SparkSession, data_dir: str, kind: str = "diagnosis") -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tk.code_hierarchy_task(t.notes, t.admissions, _facts(t, kind), t.code_titles, t.patient_splits, kind)
+
+
+def _code_hierarchy_task(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Hierarchy dataset and the sorted vocabulary of its kept stays, both written."""
+    out = new_output_dir(spark, f"{kind}_plus_task")
+    tf.write_task_splits(code_hierarchy_rows(spark, data_dir, kind), out + "/splits", ["id", "text", "labels"])
+    written = tf.read_task_splits(spark, out + "/splits", LABELS_SCHEMA)
+    vocab = tk.hierarchy_vocabulary(written)
+    tf.write_vocabulary(tf.vocabulary_line(vocab, "label", "position"), out + "/vocabulary")
+    return written
+
+
+def diagnosis_plus_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _code_hierarchy_task(spark, data_dir, "diagnosis")
+
+
+def procedure_plus_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _code_hierarchy_task(spark, data_dir, "procedure")
+
+
+def note_pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tk.note_pairs(t.notes, t.admissions, t.patient_splits)
+
+
+def note_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission/discharge pairs per stay, written per split, plus the pair text of train patients."""
+    from wardflow.sources import pair_text as pt
+    out = new_output_dir(spark, "note_pairs")
+    tf.write_task_splits(note_pair_rows(spark, data_dir), out + "/splits",
+                         ["id", "text_admission", "text_discharge"])
+    written = tf.read_task_splits(spark, out + "/splits", PAIRS_SCHEMA)
+    pt.write_pair_text(written.where(F.col("split") == "train"), out + "/pretraining",
+                       "text_admission", "text_discharge", order_col="id")
+    return written
+
+
+def write_pair_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train-split note pairs as pair text records (also written as one text file)."""
+    from wardflow.sources import pair_text as pt
+    train = note_pair_rows(spark, data_dir).where(F.col("split") == "train")
+    out = new_output_dir(spark, "pair_text")
+    pt.write_pair_text(train, out, "text_admission", "text_discharge", order_col="id")
+    return train.select("id", pt.pair_record("text_admission", "text_discharge").alias("record"))
+
+
+# --- labels -------------------------------------------------------------------
+
+def truncate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return lb.truncate_codes(t.diagnoses, "diagnosis").unionByName(lb.truncate_codes(t.procedures, "procedure"))
+
+
+def code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lb.code_sets(Tables(spark, data_dir).diagnoses, "diagnosis")
+
+
+def title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lb.title_words(Tables(spark, data_dir).code_titles)
+
+
+def hierarchy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return lb.hierarchy_labels(t.diagnoses, t.code_titles, "diagnosis")
+
+
+def label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lb.label_vocabulary(Tables(spark, data_dir).diagnoses, "diagnosis")
+
+
+def write_label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagnosis-group vocabulary as one space-separated line, written as a one-line text file."""
+    line = tf.vocabulary_line(label_vocabulary(spark, data_dir), "short_code", "position")
+    out = new_output_dir(spark, "vocabulary")
+    tf.write_vocabulary(line, out)
+    return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+def multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = code_group_rows(spark, data_dir, "diagnosis")
+    return lb.multi_hot(rows, lb.label_space(rows))
+
+
 # --- evaluation ---------------------------------------------------------------
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,3 +323,226 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     written = spark.read.parquet(out + "/vectors")
     write_probability_lines(written, out + "/lines")
     return written
+
+
+# --- shared helpers -------------------------------------------------------------
+
+def _materialize(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` once as Parquet under a fresh folder and return the written table.
+
+    Exports derived from a result (text files, counts) then read the table
+    instead of recomputing its plan, and the lineage is cut at a shared,
+    durable folder.
+    """
+    out = new_output_dir(spark, name)
+    rows.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def _pairs_with_text_files(spark: SparkSession, rows: DataFrame, name: str, order_col: str = "doc_id") -> DataFrame:
+    """Materialize pair rows and write their pair text, one folder per split."""
+    from wardflow.sources import pair_text as pt
+    table = _materialize(spark, rows, name)
+    out = new_output_dir(spark, name + "_text")
+    pt.write_pair_text(table, out, "admission", "discharge", order_col=order_col, split_col="split")
+    return table
+
+
+# --- corpora --------------------------------------------------------------------
+
+def route_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import corpora as cp
+    return cp.route_sections(Tables(spark, data_dir).transcriptions)
+
+
+def transcription_pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transcription pairs; the 15% holdout is drawn over all samples before routing."""
+    from wardflow.operators import corpora as cp
+    docs = sp.holdout_split(Tables(spark, data_dir).transcriptions, "doc_id", 0.15)
+    return cp.route_sections(docs, keep=["split"]).select("doc_id", "admission", "discharge", "split")
+
+
+def transcription_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pairs_with_text_files(spark, transcription_pair_rows(spark, data_dir), "transcription_pairs")
+
+
+def route_by_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import corpora as cp
+    return cp.route_by_keywords(Tables(spark, data_dir).annotated_docs)
+
+
+def has_admission_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import corpora as cp
+    return cp.has_admission_section(Tables(spark, data_dir).annotated_docs)
+
+
+def article_pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import corpora as cp
+    return cp.article_pairs(Tables(spark, data_dir).annotated_docs,
+                            holdout=lambda d: sp.holdout_split(d, "doc_id", 0.15)) \
+        .select("doc_id", "admission", "discharge", "split")
+
+
+def article_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pairs_with_text_files(spark, article_pair_rows(spark, data_dir), "article_pairs")
+
+
+def label_excerpts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import corpora as cp
+    return cp.label_excerpts(Tables(spark, data_dir).annotated_docs)
+
+
+def _corpus_holdout(spark: SparkSession, data_dir: str, corpus: str) -> DataFrame:
+    docs = Tables(spark, data_dir).annotated_docs.where(F.col("corpus") == corpus).select("doc_id")
+    return sp.holdout_split(docs, "doc_id", 0.15)
+
+
+def encyclopedia_pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import corpora as cp
+    pairs = cp.encyclopedia_pairs(Tables(spark, data_dir).annotated_docs)
+    return pairs.join(_corpus_holdout(spark, data_dir, "encyclopedia"), "doc_id") \
+        .select("doc_id", "admission", "discharge", "split")
+
+
+def encyclopedia_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pairs_with_text_files(spark, encyclopedia_pair_rows(spark, data_dir), "encyclopedia_pairs")
+
+
+def qa_pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import corpora as cp
+    pairs = cp.qa_pairs(Tables(spark, data_dir).annotated_docs)
+    return pairs.join(_corpus_holdout(spark, data_dir, "qa"), "doc_id") \
+        .select("doc_id", "admission", "discharge", "split")
+
+
+def qa_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question-answer pairs, boilerplate removed in the written pair text."""
+    from wardflow.operators import corpora as cp
+    from wardflow.sources import pair_text as pt
+    table = _materialize(spark, qa_pair_rows(spark, data_dir), "qa_pairs")
+    cleaned = cp.remove_boilerplate(table).join(table.select("doc_id", "split"), "doc_id")
+    pt.write_pair_text(cleaned, new_output_dir(spark, "qa_pairs_text"), order_col="doc_id", split_col="split")
+    return table
+
+
+def remove_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import corpora as cp
+    return cp.remove_boilerplate(cp.qa_pairs(Tables(spark, data_dir).annotated_docs))
+
+
+def strip_leading_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import corpora as cp
+    return cp.strip_leading_question(Tables(spark, data_dir).annotated_docs)
+
+
+def normalize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import corpora as cp
+    return cp.normalize_whitespace(Tables(spark, data_dir).annotated_docs)
+
+
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sp.holdout_split(Tables(spark, data_dir).transcriptions.select("doc_id"), "doc_id", 0.15)
+
+
+# --- records --------------------------------------------------------------------
+
+def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import records as rc
+    return rc.parse_records(Tables(spark, data_dir).record_files)
+
+
+def read_xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed records; files that are not well-formed are written to a quarantine table."""
+    parsed = _materialize(spark, parsed_records(spark, data_dir), "records")
+    bad = parsed.where(F.col("error").isNotNull()).select("set_name", "file_name", "error")
+    bad.write.mode("errorifexists").parquet(new_output_dir(spark, "records_quarantine"))
+    return parsed.where(F.col("error").isNull()).select("set_name", "id", "note", "tags")
+
+
+def risk_factor_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import records as rc
+    return lb.risk_factor_labels(rc.read_xml_records(Tables(spark, data_dir).record_files))
+
+
+def read_heading_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed heading lines; the number of malformed ones is recorded beside the result."""
+    from wardflow.operators import records as rc
+    parsed = _materialize(spark, rc.parse_heading_lines(Tables(spark, data_dir).heading_spans), "heading_lines")
+    (parsed.groupBy(F.col("ok").alias("well_formed")).count()
+     .write.mode("errorifexists").parquet(new_output_dir(spark, "heading_lines_report")))
+    return parsed.where("ok").select("set_name", "file_name", "span_start", "span_end", "heading")
+
+
+def normalize_headings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import records as rc
+    return rc.normalize_headings(rc.read_heading_spans(Tables(spark, data_dir).heading_spans))
+
+
+def section_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import records as rc
+    return rc.section_spans(rc.read_heading_spans(Tables(spark, data_dir).heading_spans)) \
+        .select("set_name", "file_name", "span_start", "sec_start", "sec_end")
+
+
+def slice_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import records as rc
+    t = Tables(spark, data_dir)
+    spans = rc.section_spans(rc.read_heading_spans(t.heading_spans))
+    return rc.slice_sections(spans, rc.read_xml_records(t.record_files)) \
+        .select("set_name", "file_name", "span_start", "body")
+
+
+def _heading_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import records as rc
+    t = Tables(spark, data_dir)
+    return rc.heading_sections(t.heading_spans, rc.read_xml_records(t.record_files))
+
+
+def span_admission_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import records as rc
+    return rc.span_admission_notes(_heading_sections(spark, data_dir))
+
+
+def span_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record pairs split 70/10/20 by patient, written per split as quoted CSV."""
+    from wardflow.operators import records as rc
+    pairs = rc.span_pairs(_heading_sections(spark, data_dir))
+    split = sp.split_by_patient(pairs, patient_col="patient", group_cols=["set_name"])
+    return _materialize(spark, split.select("set_name", "id", "patient", "admission", "discharge", "split"),
+                        "span_pairs")
+
+
+def split_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import records as rc
+    files = Tables(spark, data_dir).record_files.select("path", "set_name",
+                                                         rc.patient_of("file_name").alias("patient"))
+    return sp.split_by_patient(files, patient_col="patient", group_cols=["set_name"]) \
+        .select("path", "patient", "split")
+
+
+def sentences_to_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import records as rc
+    known = list(dict.fromkeys([*rc.SENTENCE_ADMISSION, *rc.SENTENCE_DISCHARGE]))
+    return rc.sentences_to_sections(Tables(spark, data_dir).sentence_labels, known)
+
+
+def sentence_pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import records as rc
+    pairs = rc.sentence_pairs(Tables(spark, data_dir).sentence_labels)
+    return sp.holdout_split(pairs, ["set_name", "id"], 0.15) \
+        .select("set_name", "id", "admission", "discharge", "split")
+
+
+def sentence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pairs_with_text_files(spark, sentence_pair_rows(spark, data_dir), "sentence_pairs", order_col="id")
+
+
+def risk_factor_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled admission sentences per record, written as one quoted CSV."""
+    from wardflow.operators import records as rc
+    t = Tables(spark, data_dir)
+    rows = rc.risk_factor_task(t.sentence_labels, rc.read_xml_records(t.record_files))
+    out = new_output_dir(spark, "risk_factor_task")
+    rows.write.mode("errorifexists").options(**tf.CSV_OPTIONS).csv(out)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ["set_name", "patient_id", "text", "labels"]])
+    return spark.read.options(**tf.CSV_OPTIONS).schema(schema).csv(out)

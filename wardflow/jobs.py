@@ -546,3 +546,71 @@ def risk_factor_task(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.write.mode("errorifexists").options(**tf.CSV_OPTIONS).csv(out)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ["set_name", "patient_id", "text", "labels"]])
     return spark.read.options(**tf.CSV_OPTIONS).schema(schema).csv(out)
+
+
+# --- pretraining samples --------------------------------------------------------
+
+def _routed_transcriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import corpora as cp
+    return cp.route_sections(Tables(spark, data_dir).transcriptions)
+
+
+def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import samples as sm
+    return sm.tokenize_pairs(_routed_transcriptions(spark, data_dir))
+
+
+def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import samples as sm
+    return sm.token_vocabulary(sm.tokenize_pairs(_routed_transcriptions(spark, data_dir)).select("tokens"))
+
+
+def even_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import samples as sm
+    return sm.even_chunks(sm.tokenize_pairs(_routed_transcriptions(spark, data_dir)))
+
+
+def all_chunk_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import samples as sm
+    return sm.all_chunk_pairs(sm.chunk_counts(_routed_transcriptions(spark, data_dir)))
+
+
+def aligned_chunk_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import samples as sm
+    return sm.aligned_chunk_pairs(sm.chunk_counts(_routed_transcriptions(spark, data_dir)))
+
+
+def negative_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import samples as sm
+    counts = sm.chunk_counts(_routed_transcriptions(spark, data_dir))
+    return sm.negative_pairs(sm.aligned_chunk_pairs(counts), counts)
+
+
+def _token_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import samples as sm
+    routed = _routed_transcriptions(spark, data_dir)
+    return routed.select("doc_id", sm.tokens("admission").alias("adm_tokens"),
+                         sm.tokens("discharge").alias("dis_tokens"))
+
+
+def truncate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import samples as sm
+    return sm.truncate_pairs(_token_pairs(spark, data_dir))
+
+
+def encode_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import samples as sm
+    vocab = _materialize(spark, token_vocabulary(spark, data_dir), "token_vocabulary")
+    return sm.encode_pairs(sm.truncate_pairs(_token_pairs(spark, data_dir)), vocab)
+
+
+def pretraining_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encoded positive and negative matching samples of the transcription pairs, written as Parquet."""
+    from wardflow.operators import samples as sm
+    return _materialize(spark, sm.pretraining_samples(_routed_transcriptions(spark, data_dir)),
+                        "pretraining_samples")
+
+
+def sequence_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import samples as sm
+    return sm.sequence_stats(note_pair_rows(spark, data_dir))

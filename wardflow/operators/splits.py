@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.random import seeded_hash
+from wardflow.session import work_root
 
 DEFAULT_SEED = 123
 RANK_BUCKET_BITS = 12
@@ -95,3 +96,24 @@ def seeded_shuffle(rows: DataFrame, seed: int = DEFAULT_SEED, key_cols: Sequence
 def ceil_fraction(n: int, fraction: float) -> int:
     """``ceil(n * fraction)`` as the holdout uses it (for callers and tests)."""
     return math.ceil(n * fraction - 1e-9)
+
+
+def global_rank(df: DataFrame, order: Sequence, rank_col: str = "rank") -> DataFrame:
+    """Add the exact 1-based position of each row in the global ``order``.
+
+    The table is sorted with range partitioning (spread over many tasks),
+    cut from its lineage with a reliable checkpoint, and each row's rank is
+    its partition's offset (from a per-partition count table, one row per
+    partition) plus its place inside the partition.  No step ranks the whole
+    table in one task.  Ties in ``order`` must be broken by its last column.
+    """
+    sorted_ = df.sort(*order).withColumn("_pid", F.spark_partition_id()) \
+        .withColumn("_mid", F.monotonically_increasing_id())
+    work_root(df.sparkSession)
+    fixed = sorted_.checkpoint(eager=True)
+    parts = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (fixed.join(F.broadcast(offsets), "_pid")
+            .withColumn(rank_col, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
+            .drop("_pid", "_mid", "_first", "_off"))

@@ -614,3 +614,94 @@ def pretraining_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     from wardflow.operators import samples as sm
     return sm.sequence_stats(note_pair_rows(spark, data_dir))
+
+
+# --- audits ---------------------------------------------------------------------
+
+def notes_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined notes with their first failing reason, written with a per-reason count table."""
+    from wardflow.operators import audits as au
+    t = Tables(spark, data_dir)
+    bad = _materialize(spark, au.notes_validation(t.notes, t.admissions), "notes_quarantine")
+    au.reason_counts(bad).write.mode("errorifexists").parquet(new_output_dir(spark, "notes_quarantine_counts"))
+    return bad
+
+
+def code_patient_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import audits as au
+    return au.code_patient_counts_approx(Tables(spark, data_dir).diagnoses)
+
+
+def note_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import audits as au
+    return au.note_length_quantiles(Tables(spark, data_dir).notes)
+
+
+def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and stays after each step of the mortality build."""
+    from wardflow.operators import audits as au
+    t = Tables(spark, data_dir)
+    step1 = ch.exclude_newborns(t.notes, t.admissions)
+    step2 = ch.discharge_summaries(step1)
+    step3 = ch.dedupe_latest_text(step2)
+    step4 = ch.merge_addenda(step3)
+    step5 = ch.build_cohort(t.notes, t.admissions)
+    step6 = sc.admission_note(step5)
+    step7 = mortality_rows(spark, data_dir).withColumnRenamed("id", "hadm_id")
+    steps = [(1, "exclude_newborns", step1), (2, "discharge_summaries", step2), (3, "dedupe_latest_text", step3),
+             (4, "merge_addenda", step4), (5, "build_cohort", step5), (6, "admission_note", step6),
+             (7, "mortality_task", step7)]
+    out = None
+    for no, name, df in steps:
+        one = au.count_step(no, name, df)
+        out = one if out is None else out.unionByName(one)
+    return out.select(F.col("step_no").cast("int"), "step", "rows", "stays")
+
+
+def task_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.operators import audits as au
+    parts = [au.label_distribution(mortality_rows(spark, data_dir), "mortality_task", "hospital_expire_flag"),
+             au.label_distribution(length_of_stay_rows(spark, data_dir), "length_of_stay_task", "los_label"),
+             au.label_distribution(code_group_rows(spark, data_dir, "diagnosis"), "diagnosis_task", "short_codes",
+                                   multi=True),
+             au.label_distribution(code_group_rows(spark, data_dir, "procedure"), "procedure_task", "short_codes",
+                                   multi=True)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# --- combined pretraining corpus --------------------------------------------------
+
+def combine_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pair corpora per split in one shuffled set, duplicates kept, with one pair text file per split.
+
+    Stay pairs of train patients take a holdout of their own (0.5%), so no
+    stay of a validation or test patient enters pretraining.
+    """
+    from wardflow.sources import pair_text as pt
+    notes = (note_pair_rows(spark, data_dir).where(F.col("split") == "train")
+             .select("id", "text_admission", "text_discharge"))
+    notes = sp.holdout_split(notes, "id", 0.005)
+    parts = [notes.select(F.lit("note_pairs").alias("source"), F.col("id").cast("string").alias("source_id"),
+                          F.col("text_admission").alias("admission"), F.col("text_discharge").alias("discharge"),
+                          "split")]
+    for name, rows in [("transcription_pairs", transcription_pair_rows(spark, data_dir)),
+                       ("article_pairs", article_pair_rows(spark, data_dir)),
+                       ("encyclopedia_pairs", encyclopedia_pair_rows(spark, data_dir)),
+                       ("qa_pairs", qa_pair_rows(spark, data_dir))]:
+        parts.append(rows.select(F.lit(name).alias("source"), F.col("doc_id").cast("string").alias("source_id"),
+                                 "admission", "discharge", "split"))
+    sent = sentence_pair_rows(spark, data_dir)
+    parts.append(sent.select(F.lit("sentence_pairs").alias("source"),
+                             F.concat_ws("/", "set_name", "id").alias("source_id"), "admission", "discharge", "split"))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    flat = union.select("source", "source_id", F.translate("admission", "\n", " ").alias("admission"),
+                        F.translate("discharge", "\n", " ").alias("discharge"), "split")
+    shuffled = sp.seeded_shuffle(flat, key_cols=("source", "source_id"), partition_cols=("split",))
+    table = _materialize(spark, shuffled, "combined_pairs")
+    pt.write_pair_text(table, new_output_dir(spark, "combined_pairs_text"), order_col="ordinal", split_col="split")
+    return table.select("source", "source_id", "admission", "discharge", "split")

@@ -102,7 +102,11 @@ def build_cohort(notes: DataFrame, admissions: DataFrame) -> DataFrame:
     Stays with addenda only are dropped; the merged text is stripped of edge
     Unicode white space and otherwise unchanged.
     """
-    kept = dedupe_latest_text(discharge_summaries(exclude_newborns(notes, admissions)))
+    return cohort_from_kept(dedupe_latest_text(discharge_summaries(exclude_newborns(notes, admissions))))
+
+
+def cohort_from_kept(kept: DataFrame) -> DataFrame:
+    """Cohort rows of the stays of deduplicated summaries ``kept``."""
     merged = _merged_texts(kept)
     return (merged
             .where(F.col("report").isNotNull() & F.col("report.subject_id").isNotNull())

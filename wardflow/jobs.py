@@ -705,3 +705,53 @@ def combine_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _materialize(spark, shuffled, "combined_pairs")
     pt.write_pair_text(table, new_output_dir(spark, "combined_pairs_text"), order_col="ordinal", split_col="split")
     return table.select("source", "source_id", "admission", "discharge", "split")
+
+
+# --- models -----------------------------------------------------------------------
+
+def train_classifier(spark: SparkSession, data_dir: str, task: str = "mortality_task") -> DataFrame:
+    """Test predictions of a class-weighted text classifier; the model and metric bundle are saved."""
+    from wardflow.operators import models as md
+    from wardflow.sources.prediction_files import write_metrics
+    rows, label_col, n_classes, short = (
+        (mortality_rows(spark, data_dir), "hospital_expire_flag", 2, "mp") if task == "mortality_task"
+        else (length_of_stay_rows(spark, data_dir), "los_label", 4, "los"))
+    rows = _materialize(spark, rows, task + "_rows")
+    out = new_output_dir(spark, "classifier")
+    preds, _ = md.train_classifier(rows, label_col, n_classes, out + "/model")
+    table = _materialize(spark, preds, "classifier_predictions")
+    bundle = mt.evaluate(table.select(F.lit(short).alias("task"), F.col("id").alias("example_id"), "label", "y",
+                                      "score", "pred"))
+    write_metrics(bundle, out + "/metrics")
+    return table
+
+
+def train_multilabel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of the per-label naive Bayes model of the diagnosis task; the model is saved."""
+    from wardflow.operators import models as md
+    rows = _materialize(spark, code_group_rows(spark, data_dir, "diagnosis"), "diagnosis_rows")
+    out = new_output_dir(spark, "multilabel")
+    return _materialize(spark, md.train_multilabel(rows, model_path=out + "/model"), "multilabel_predictions")
+
+
+def train_pair_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored validation samples of the chunk matcher; the model and its accuracy are saved."""
+    from wardflow.operators import models as md
+    pairs = _materialize(spark, note_pair_rows(spark, data_dir), "note_pair_rows")
+
+    def side(split: str) -> DataFrame:
+        return (pairs.where(F.col("split") == split)
+                .select(F.col("id").alias("doc_id"), F.col("text_admission").alias("admission"),
+                        F.col("text_discharge").alias("discharge")).dropDuplicates(["doc_id"]))
+    out = new_output_dir(spark, "pair_matcher")
+    scored, acc = md.train_pair_matcher(side("train"), side("val"), out + "/model")
+    spark.createDataFrame([(acc,)], "accuracy double").write.parquet(out + "/accuracy")
+    return _materialize(spark, scored, "pair_matcher_predictions")
+
+
+def tune_classifier(spark: SparkSession, data_dir: str, n_settings: int = 20, seed: int = 123) -> DataFrame:
+    """Random search over classifier settings on the mortality task; the best one is refitted and saved."""
+    from wardflow.operators import models as md
+    rows = _materialize(spark, mortality_rows(spark, data_dir), "mortality_rows")
+    out = new_output_dir(spark, "tuning")
+    return md.tune_classifier(rows, "hospital_expire_flag", n_settings, seed, model_path=out + "/best")

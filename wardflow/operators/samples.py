@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardflow.functions.random import seeded_hash
 from wardflow.operators.splits import DEFAULT_SEED, global_rank, hash_rank
@@ -55,7 +56,7 @@ def token_count(text: Column | str) -> Column:
     return F.size(tokens(text))
 
 
-@F.pandas_udf("array<int>")
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
 def _offsets(steps: pd.Series, gaps: pd.Series) -> pd.Series:
     """Start of each token: the running length of earlier (gap + token) pieces plus its own gap."""
     out = []

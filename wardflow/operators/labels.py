@@ -206,3 +206,44 @@ def risk_factor_labels(records: DataFrame) -> DataFrame:
     labels = F.array_sort(F.array_distinct(mapped))
     return (records.select("set_name", "id", labels.alias("labels"))
             .where(F.size("labels") > 0))
+
+
+# DuckDB statements of the label tables over views named after the tables.
+_DIAGNOSIS_SHORT = ("CASE WHEN icd9_code LIKE 'V%' OR icd9_code LIKE 'E%' THEN substr(icd9_code, 1, 4) "
+                    "ELSE substr(icd9_code, 1, 3) END")
+_DIAGNOSIS_LONG = ("CASE WHEN icd9_code LIKE 'V%' OR icd9_code LIKE 'E%' THEN substr(icd9_code, 1, 5) "
+                   "ELSE substr(icd9_code, 1, 4) END")
+
+TRUNCATE_CODES_SQL = f"""
+SELECT 'diagnosis' AS kind, row_id, hadm_id, icd9_code, {_DIAGNOSIS_SHORT} AS short_code,
+       {_DIAGNOSIS_LONG} AS long_code
+FROM diagnoses WHERE icd9_code IS NOT NULL
+UNION ALL
+SELECT 'procedure', row_id, hadm_id, icd9_code, substr(icd9_code, 1, 3), substr(icd9_code, 1, 4)
+FROM procedures WHERE icd9_code IS NOT NULL
+"""
+
+CODE_SETS_SQL = f"""
+WITH c AS (SELECT hadm_id, {_DIAGNOSIS_SHORT} AS short_code, seq_num, row_id FROM diagnoses
+           WHERE icd9_code IS NOT NULL),
+f AS (SELECT *, row_number() OVER (PARTITION BY hadm_id, short_code ORDER BY seq_num NULLS LAST, row_id) AS rn
+      FROM c)
+SELECT hadm_id, string_agg(short_code, ',' ORDER BY seq_num NULLS LAST, row_id) AS short_codes,
+       count(*) AS n_codes
+FROM f WHERE rn = 1 GROUP BY hadm_id
+"""
+
+LABEL_VOCABULARY_SQL = f"""
+SELECT short_code, CAST(row_number() OVER (ORDER BY min(row_id), short_code) AS INTEGER) AS position
+FROM (SELECT {_DIAGNOSIS_SHORT} AS short_code, row_id FROM diagnoses WHERE icd9_code IS NOT NULL)
+GROUP BY short_code
+"""
+
+LENGTH_OF_STAY_LABEL_SQL = """
+WITH s AS (SELECT DISTINCT hadm_id, admittime, dischtime FROM admissions WHERE dischtime IS NOT NULL),
+d AS (SELECT hadm_id, round_even((epoch_us(dischtime) - epoch_us(admittime)) / 8640000000.0, 0) / 10 AS days
+      FROM s)
+SELECT hadm_id, days, CAST(CASE WHEN days <= 3 THEN 0 WHEN days <= 7 THEN 1 WHEN days <= 14 THEN 2 ELSE 3 END
+                           AS INTEGER) AS los_label
+FROM d
+"""

@@ -516,8 +516,8 @@ def label_subset_metrics(predictions: DataFrame, task: str = "dia") -> DataFrame
     risk = rows.where(F.col("label").isin(*RISK_FACTOR_LABELS)).withColumn("task", F.lit("risk_factor"))
     kinds = {"three_digit": "multilabel", "risk_factor": "multilabel"}
     bundle = evaluate(three.unionByName(risk), kinds)
-    subsets = predictions.sparkSession.createDataFrame([(k,) for k in kinds], "subset string")
-    names = predictions.sparkSession.createDataFrame([(m,) for m in SUBSET_METRICS], "metric string")
-    grid = subsets.join(F.broadcast(names), how="inner", on=F.lit(True))
+    # Every (subset, metric) pair is reported, null where a subset has no rows.
+    grid = predictions.sparkSession.createDataFrame(
+        [(k, m) for k in kinds for m in SUBSET_METRICS], "subset string, metric string")
     return (grid.join(bundle.withColumnRenamed("task", "subset"), ["subset", "metric"], "left")
             .select("subset", "metric", "value"))

@@ -186,9 +186,9 @@ def train_multilabel(rows: DataFrame, labels_col: str = "short_codes", alpha: fl
     """Per test example and label of the train vocabulary: an independent Bernoulli naive Bayes probability.
 
     For label ``L`` the log odds of a document ``d`` are
-    ``log n_L/n_notL + sum over terms t of d (log p(t|L) - log p(t|notL))``
-    over present terms only (a multinomial-style presence model with add-alpha
-    smoothing).  Counts ``(label, term)`` come from one join of document terms
+    ``log n_L/n_notL + mean over terms t of d (log p(t|L) - log p(t|notL))``
+    over present terms, with add-alpha smoothing; the mean (not the sum)
+    keeps long documents from drowning every rare label.  Counts ``(label, term)`` come from one join of document terms
     with document labels; scoring joins test terms with the label-term table
     and adds each label's base value for the terms it never saw.  The label
     vocabulary is spread over each test example as an array literal, checked
@@ -228,16 +228,16 @@ def train_multilabel(rows: DataFrame, labels_col: str = "short_codes", alpha: fl
     grid = test.select("id", F.explode(labels_arr).alias("label")).join(F.broadcast(label_docs), "label")
     n_terms = F.coalesce(F.col("n_terms"), F.lit(0)).cast("double")
     base = grid.join(doc_sums, "id", "left").select(
-        "id", "label",
-        (F.log((F.col("n_l") + a) / (F.lit(n_docs) - F.col("n_l") + a))
-         + n_terms * (F.log(a) - F.log(F.col("n_l") + 2 * a) + F.log(F.lit(n_docs) - F.col("n_l") + 2 * a))
+        "id", "label", F.greatest(n_terms, F.lit(1.0)).alias("n_terms"),
+        F.log((F.col("n_l") + a) / (F.lit(n_docs) - F.col("n_l") + a)).alias("prior"),
+        (n_terms * (F.log(a) - F.log(F.col("n_l") + 2 * a) + F.log(F.lit(n_docs) - F.col("n_l") + 2 * a))
          - F.coalesce(F.col("s_terms"), F.lit(0.0))).alias("base"))
     seen = per_doc_t.join(model, "term").groupBy("id", "label").agg(F.sum("w").alias("seen"))
     truth = test.select("id", F.split(labels_col, ",").alias("_codes"))
     scored = (base.join(seen, ["id", "label"], "left").join(truth, "id")
               .select("id", "label", F.array_contains("_codes", F.col("label")).cast("int").alias("y"),
-                      (F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("base") + F.coalesce("seen", F.lit(0.0))))))
-                      .alias("score")))
+                      (F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("prior") + (F.col("base") + F.coalesce(
+                          "seen", F.lit(0.0))) / F.col("n_terms"))))).alias("score")))
     return scored.select("id", "label", "y", "score", (F.col("score") >= 0.5).cast("int").alias("pred"))
 
 

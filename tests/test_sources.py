@@ -72,3 +72,16 @@ def test_lookup_lists_disjoint_check(spark, scratch):
     rows = files.read_lookup_lists(spark, sides, require_disjoint=False).collect()
     assert sorted(tuple(r) for r in rows) == [("admission", "causes"), ("admission", "symptoms"),
                                               ("discharge", "symptoms"), ("discharge", "treatment")]
+
+
+def test_task_splits_round_trip(spark, scratch):
+    from pyspark.sql import types as T
+
+    from wardflow.sources import task_files as tf
+    rows = spark.createDataFrame([(1, ' edge "q" \r\nx\\', 0, "train"), (2, "", 1, "train"), (3, "é", 0, "test")],
+                                 "id long, text string, flag int, split string")
+    tf.write_task_splits(rows, scratch + "/t", ["id", "text", "flag"])
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
+                           T.StructField("flag", T.IntegerType())])
+    back = tf.read_task_splits(spark, scratch + "/t", schema)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())

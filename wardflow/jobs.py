@@ -545,7 +545,7 @@ def risk_factor_task(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "risk_factor_task")
     rows.write.mode("errorifexists").options(**tf.CSV_OPTIONS).csv(out)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ["set_name", "patient_id", "text", "labels"]])
-    return spark.read.options(**tf.CSV_OPTIONS).schema(schema).csv(out)
+    return spark.read.options(**tf.CSV_READ_OPTIONS).schema(schema).csv(out)
 
 
 # --- pretraining samples --------------------------------------------------------

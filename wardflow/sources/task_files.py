@@ -54,10 +54,15 @@ def write_task_splits(rows: DataFrame, path: str, columns: Sequence[str], seed:
     return path
 
 
+# Reading keeps a quoted empty field as the empty string: the parser hands an
+# unquoted empty field over as ``nullValue``, so that is a marker no field holds.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000null\u0000", "emptyValue": ""}
+
+
 def read_task_splits(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read folders written by ``write_task_splits``; ``split`` comes from the folder name."""
     full = T.StructType(list(schema.fields) + [T.StructField("split", T.StringType())])
-    return spark.read.options(**CSV_OPTIONS).schema(full).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(full).csv(path)
 
 
 def vocabulary_line(labels: DataFrame, label_col: str, order_col: str) -> DataFrame:

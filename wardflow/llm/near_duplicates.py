@@ -10,8 +10,9 @@ ones, and the rest are compared on their full shingle sets.
 Work stays linear in large groups of copies: equal sets are one class with one
 representative, and a band's bucket first links each member only to the
 smallest one.  After these links are contracted, members of a bucket that
-still lie in different components are compared with each other, so no link
-between different texts that the bands found is lost.
+still lie in different components are compared with each other inside a task,
+which returns confirmed links only.  So no link that the bands found is lost,
+and no table of pairs grows with the square of a group.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.llm.blocks import in_blocks, pairs_within, whole_groups
 from wardflow.llm.components import connected_components
 from wardflow.llm.shingles import mix, shingle_sets
 from wardflow.llm.storage import saved
@@ -37,6 +39,8 @@ MANTISSA_BITS = 10
 # Candidates estimated this far under the threshold are dropped: over six
 # standard errors of an estimate from 192 registers.
 ESTIMATE_MARGIN = 0.2
+# Members of a bucket that one task compares at once.
+BLOCK_ROWS = 512
 
 _REGISTERS = BANDS * ROWS
 _WIDTH = (1 << 64) // _REGISTERS + 1
@@ -119,14 +123,20 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         batches, "a bigint, b bigint, estimate double")
 
 
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have a Jaccard similarity of at least ``percent`` / 100."""
+    both = np.concatenate([a, b])
+    both.sort()
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            keep = []
-            for a, b in zip(shingle_sets(part.column(2), words), shingle_sets(part.column(3), words)):
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared))
+            keep = [_similar(a, b, percent) for a, b in zip(
+                shingle_sets(part.column(2), words), shingle_sets(part.column(3), words))]
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     sides = [texts.select(F.col("id").alias(k), F.col("text").alias(f"text_{k}")) for k in ("a", "b")]
@@ -151,7 +161,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     band_keys = F.array(*[F.xxhash64(F.lit(i), F.expr(f"substring(registers, {2 * ROWS * i + 1}, {2 * ROWS})"))
                           for i in range(BANDS)])
-    banded = classes.select("id", F.explode(band_keys).alias("bucket"))
+    banded = classes.select("id", F.posexplode(band_keys).alias("band", "bucket"))
     hubs = banded.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = saved(banded.join(hubs.select("bucket", "hub"), "bucket"), "buckets")
 
@@ -164,9 +174,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   .join(wanted, "id", "left_semi"), "texts")
     links = saved(_confirmed(nearest, texts, words, percent), "links")
 
-    rest = saved(_likely(_across_components(members, connected_components(links)), classes, percent)
-                 .select("a", "b").join(nearest.select("a", "b"), ["a", "b"], "left_anti"), "candidates")
-    links = links.unionByName(_confirmed(rest, texts, words, percent))
+    open_ = saved(_open_buckets(members, connected_components(links)), "buckets")
+    links = links.unionByName(_across_components(open_, classes, texts, words, percent))
 
     groups = connected_components(links).withColumnRenamed("id", "class_id")
     of_class = classes.select("high", "low", "n_shingles", F.col("id").alias("class_id")).join(
@@ -185,22 +194,59 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     return docs.join(copies, id_col, "left_anti")
 
 
-def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but not yet a component.
-
-    At least one of two such members lies outside the bucket's largest
-    component, so only those outsiders are joined with the bucket.
-    """
+def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one component, with their component."""
     placed = members.join(components, "id", "left").select(
-        "bucket", "id", F.coalesce("component_id", "id").alias("component"))
-    per_bucket = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-                  .groupBy("bucket").agg(F.count("*").alias("parts"),
-                                         F.max_by("component", F.struct("n", "component")).alias("largest"))
-                  .where("parts > 1").select("bucket", "largest"))
-    open_ = placed.join(per_bucket, "bucket")
-    outside = open_.where("component <> largest").select("bucket", F.col("id").alias("x"),
-                                                         F.col("component").alias("of_x"))
-    other = open_.select("bucket", F.col("id").alias("y"), F.col("component").alias("of_y"),
-                         (F.col("component") == F.col("largest")).alias("inner"))
-    return (outside.join(other, "bucket").where("of_x <> of_y and (inner or x < y)")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        "bucket", "band", "id", F.coalesce("component_id", "id").alias("component"))
+    several = (placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+               .where("x < y").select("bucket"))
+    return placed.join(several, "bucket")
+
+
+def _across_components(members: DataFrame, classes: DataFrame, texts: DataFrame, words: int,
+                       percent: int) -> DataFrame:
+    """Confirmed links between members of a bucket that lie in different components."""
+    keys = ["bucket", "low", "high"]
+    least = percent / 100 - ESTIMATE_MARGIN
+
+    def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(parts, keys):
+            side, band, component, size = (table.column(c).to_numpy() for c in (
+                "side", "band", "component", "n_shingles"))
+            regs = np.frombuffer(b"".join(table.column("registers").to_pylist()), dtype=np.uint16).reshape(
+                -1, _REGISTERS)
+            found = []
+            for a, b in pairs_within(bounds, side):
+                fits = (component[a] != component[b]) & (
+                    100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
+                for a, b in zip(*(np.array_split(x[fits], 1 + len(x) // 20_000) for x in (a, b))):
+                    likely = estimated_jaccard(regs[a], regs[b], size[a], size[b]) >= least
+                    a, b = a[likely], b[likely]
+                    # A pair that shares several bands is compared in the first one.
+                    same = (regs[a] == regs[b]).reshape(-1, BANDS, ROWS).all(axis=2)
+                    here = same.argmax(axis=1) == band[a]
+                    found.append(np.stack([a[here], b[here]], axis=1))
+            pairs = np.concatenate(found) if found else np.zeros((0, 2), dtype=int)
+            rows = np.unique(pairs)
+            sets = dict(zip(rows.tolist(), shingle_sets(
+                table.column("text").combine_chunks().take(pa.array(rows)), words)))
+            joined = {}
+
+            def root(x: int) -> int:
+                while x in joined:
+                    x = joined[x]
+                return x
+
+            links = []
+            for a, b in pairs.tolist():
+                x, y = root(int(component[a])), root(int(component[b]))
+                if x != y and _similar(sets[a], sets[b], percent):
+                    joined[max(x, y)] = min(x, y)
+                    links.append((a, b))
+            ids = table.column("id").to_numpy()[np.array(links, dtype=int).reshape(-1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1])], names=["a", "b"])
+
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    rows = (in_blocks(members, sizes, ["bucket"], block_rows=BLOCK_ROWS)
+            .join(classes.select("id", "registers", "n_shingles"), "id").join(texts, "id"))
+    return saved(rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a bigint, b bigint"), "links")

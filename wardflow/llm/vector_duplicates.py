@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.llm.blocks import in_blocks, pairs_within, whole_groups
 from wardflow.llm.components import connected_components
 from wardflow.llm.storage import saved
 
@@ -29,9 +30,6 @@ CELL_WIDTH = 2.0
 COUNTED_PROJECTIONS = 32
 WINDOW = 0.6
 COUNT_RECALL = 0.9999
-# Rows of a cell that one task compares at once; larger cells are compared in pairs of blocks.
-BLOCK_ROWS = 1024
-_PAIRS_AT_ONCE = 100_000
 _TABLE_BITS = TABLES.bit_length()
 
 
@@ -89,38 +87,15 @@ def _with_cells(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.full(keys.size, vectors.shape[1], dtype=np.int32))], names=["id", "cell", "size"])
 
 
-def _pairs(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every pair of rows ``i < j < end of i's group``, in runs of bounded length."""
-    first = np.arange(ends[-1] if len(ends) else 0)
-    partners = np.repeat(ends, ends - starts) - first - 1
-    total = np.cumsum(partners)
-    at = 0
-    while at < len(first):
-        stop = max(int(np.searchsorted(total, (total[at - 1] if at else 0) + _PAIRS_AT_ONCE, side="right")), at + 1)
-        own, n = first[at:stop], partners[at:stop]
-        a = np.repeat(own, n)
-        yield a, a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
-        at = stop
-
-
-def _compare(table: pa.Table, min_cosine: float) -> pa.RecordBatch:
+def _compare(table: pa.Table, bounds: np.ndarray, min_cosine: float) -> pa.RecordBatch:
     """Links within whole groups: per vector the copies it is linked to, and a representative to join."""
-    ids, weights = (table.column(c).to_numpy() for c in ("id", "weight"))
-    side, cell = (table.column(c).to_numpy() for c in ("side", "cell"))
-    keys = np.stack([table.column(c).to_numpy() for c in ("cell", "low", "high", "size")])
-    cuts = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [len(ids)]])
+    ids, weights, side, cell = (table.column(c).to_numpy() for c in ("id", "weight", "side", "cell"))
     links, root = np.zeros(len(ids), dtype=np.int64), ids.copy()
     for rows, vectors in _matrix(table.column("vector").combine_chunks()):
         unit = _unit(vectors)
         values = (unit @ _projections(unit.shape[1])[2]).astype(np.float32)
-        own = None
-        place = np.searchsorted(rows, cuts)
-        group = np.flatnonzero(np.diff(place))
-        found_a, found_b = [], []
-        for a, b in _pairs(place[group], place[group + 1]):
-            # In a comparison of two blocks, pairs inside one block belong to another group.
-            apart = (side[rows[a]] != side[rows[b]]) | (side[rows[a]] == 0)
-            a, b = a[apart], b[apart]
+        own, found = None, []
+        for a, b in pairs_within(np.unique(np.searchsorted(rows, bounds)), side[rows]):
             near = (np.abs(values[a] - values[b]) <= WINDOW).sum(axis=1) >= needed_collisions(min_cosine)
             a, b = a[near], b[near]
             linked = np.einsum("ij,ij->i", unit[a], unit[b]) >= min_cosine
@@ -134,42 +109,17 @@ def _compare(table: pa.Table, min_cosine: float) -> pa.RecordBatch:
             a, b = rows[a[new]], rows[b[new]]
             np.add.at(links, a, weights[b])
             np.add.at(links, b, weights[a])
-            found_a.append(a)
-            found_b.append(b)
-        if found_a:
-            a, b = np.concatenate(found_a), np.concatenate(found_b)
-            before = None
-            while before is None or (before != root).any():
-                before = root.copy()
+            found.append((a, b))
+        before = None
+        while found and (before is None or (before != root).any()):
+            before = root.copy()
+            for a, b in found:
                 np.minimum.at(root, a, root[b])
                 np.minimum.at(root, b, root[a])
     any_ = links > 0
     return pa.RecordBatch.from_arrays([pa.array(x[any_]) for x in (ids, links, root)], names=["id", "links", "root"])
 
 
-def _comparer(min_cosine: float):
-    def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows arrive sorted by group; the last group of a batch waits for the next batch."""
-        waiting: list[pa.RecordBatch] = []
-        for part in parts:
-            if not part.num_rows:
-                continue
-            keys = np.stack([part.column(c).to_numpy() for c in ("cell", "low", "high", "size")])
-            cut = np.flatnonzero((keys != keys[:, -1:]).any(axis=0))
-            done = int(cut[-1]) + 1 if len(cut) else 0
-            if waiting and (done or any(
-                    waiting[-1].column(c)[-1] != part.column(c)[0] for c in ("cell", "low", "high", "size"))):
-                yield _compare(pa.Table.from_batches([*waiting, part.slice(0, done)]), min_cosine)
-                waiting = []
-            elif done:
-                yield _compare(pa.Table.from_batches([part.slice(0, done)]), min_cosine)
-            waiting.append(part.slice(done))
-        if waiting:
-            yield _compare(pa.Table.from_batches(waiting), min_cosine)
-
-    return compare
-
-
 def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                       min_cosine: float = MIN_COSINE) -> DataFrame:
     """Link vectors whose cosine is at least ``min_cosine`` and group them.
@@ -193,19 +143,16 @@ def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
     classes = saved(named.join(rows.select("id", "vector"), "id").select("id", "weight", "vector"), "vector-classes")
 
     placed = saved(classes.select("id", "vector").mapInArrow(_with_cells, "id bigint, cell bigint, size int"), "cells")
-    shared = placed.groupBy("cell", "size").agg(F.count("*").alias("n")).where("n > 1").select(
-        "cell", "size", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id", F.lit(3)), F.col("blocks")).cast("int")
-    # A row of block b meets every block k; side tells the two blocks of a comparison apart (0: one block).
-    members = (placed.join(shared, ["cell", "size"]).withColumn("block", block)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("id", "cell", "size", F.least("block", "other").alias("low"),
-                       F.greatest("block", "other").alias("high"),
-                       F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1)
-                       .otherwise(2).alias("side")))
+    shared = placed.groupBy("cell", "size").agg(F.count("*").alias("n")).where("n > 1")
     keys = ["cell", "size", "low", "high"]
-    links = saved(members.join(classes, "id").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
-        _comparer(min_cosine), "id bigint, links bigint, root bigint"), "vector-links")
+
+    def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(parts, keys):
+            yield _compare(table, bounds, min_cosine)
+
+    members = in_blocks(placed, shared, ["cell", "size"]).join(classes, "id")
+    links = saved(members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        compare, "id bigint, links bigint, root bigint"), "vector-links")
 
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(links.select("id", "root"), "id", "root")

@@ -60,3 +60,24 @@ def test_label_vocabulary_positions(spark):
                                    (2, 1, 1, 1, "2500")], SCHEMAS["diagnoses"])
     got = [(r["short_code"], r["position"]) for r in lb.label_vocabulary(facts).orderBy("position").collect()]
     assert got == [("250", 1), ("401", 2)]
+
+
+def test_length_of_stay_ignores_clock_changes(spark):
+    stays = spark.sql("select 1L hadm_id, timestamp_ntz'2130-03-10 20:00:00' admittime, "
+                      "timestamp_ntz'2130-03-10 20:00:00' + interval 265000 seconds dischtime")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            row = lb.length_of_stay_label(stays).first()
+            assert (row["days"], row["los_label"]) == (3.1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_multi_hot_with_a_large_vocabulary(spark):
+    vocabulary = spark.range(25_000).selectExpr("format_string('%05d', id) label", "cast(id + 1 as int) position")
+    rows = spark.createDataFrame([(1, "train", "00000,24999,other"), (2, "test", "")], "id int, split string, short_codes string")
+    got = {r["id"]: r["indicators"] for r in lb.multi_hot(rows, vocabulary).collect()}
+    assert len(got[1]) == len(got[2]) == 25_000
+    assert [i for i, v in enumerate(got[1]) if v] == [0, 24_999] and sum(got[2]) == 0

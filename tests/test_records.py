@@ -67,3 +67,10 @@ def test_sentence_pairs(spark):
     got = [(r["id"], r["admission"], r["discharge"]) for r in rc.sentence_pairs(df).collect()]
     assert got == [("101-01", "CHIEF COMPLAINT: fever. cough.  INTERVAL HISTORY: late.",
                     "HOSPITAL COURSE: ok. INTERVAL HISTORY: late.")]
+
+
+def test_declared_encoding_does_not_change_the_text(spark):
+    # A made-up record that declares another encoding than the column's.
+    text = '<?xml version="1.0" encoding="ISO-8859-1"?><Root><TEXT>café</TEXT><TAGS/></Root>'
+    df = spark.createDataFrame([("s1", "1-1.xml", text)], "set_name string, file_name string, content string")
+    assert rc.parse_records(df).first()["note"] == "café"

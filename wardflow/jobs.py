@@ -120,7 +120,7 @@ def split_by_patient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.seeded_shuffle(mortality_rows(spark, data_dir).select("id", "split"))
+    return sp.seeded_shuffle(mortality_rows(spark, data_dir).select("id", "split")).select("id", "split", "ordinal")
 
 
 def write_task_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -686,22 +686,24 @@ def combine_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     notes = sp.holdout_split(notes, "id", 0.005)
     parts = [notes.select(F.lit("note_pairs").alias("source"), F.col("id").cast("string").alias("source_id"),
                           F.col("text_admission").alias("admission"), F.col("text_discharge").alias("discharge"),
-                          "split")]
+                          "split", F.lit("").alias("set_name"))]
     for name, rows in [("transcription_pairs", transcription_pair_rows(spark, data_dir)),
                        ("article_pairs", article_pair_rows(spark, data_dir)),
                        ("encyclopedia_pairs", encyclopedia_pair_rows(spark, data_dir)),
                        ("qa_pairs", qa_pair_rows(spark, data_dir))]:
         parts.append(rows.select(F.lit(name).alias("source"), F.col("doc_id").cast("string").alias("source_id"),
-                                 "admission", "discharge", "split"))
+                                 "admission", "discharge", "split", F.lit("").alias("set_name")))
     sent = sentence_pair_rows(spark, data_dir)
     parts.append(sent.select(F.lit("sentence_pairs").alias("source"),
-                             F.concat_ws("/", "set_name", "id").alias("source_id"), "admission", "discharge", "split"))
+                             F.col("id").cast("string").alias("source_id"), "admission", "discharge", "split",
+                             "set_name"))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
     flat = union.select("source", "source_id", F.translate("admission", "\n", " ").alias("admission"),
-                        F.translate("discharge", "\n", " ").alias("discharge"), "split")
-    shuffled = sp.seeded_shuffle(flat, key_cols=("source", "source_id"), partition_cols=("split",))
+                        F.translate("discharge", "\n", " ").alias("discharge"), "split", "set_name")
+    # Two record sets may use the same id, so the set breaks ties of the shuffle.
+    shuffled = sp.seeded_shuffle(flat, key_cols=("source", "source_id", "set_name"), partition_cols=("split",))
     table = _materialize(spark, shuffled, "combined_pairs")
     pt.write_pair_text(table, new_output_dir(spark, "combined_pairs_text"), order_col="ordinal", split_col="split")
     return table.select("source", "source_id", "admission", "discharge", "split")

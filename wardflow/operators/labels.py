@@ -53,9 +53,15 @@ def mortality_label(cohort: DataFrame, admissions: DataFrame) -> DataFrame:
 
 
 def stay_days(admittime, dischtime):
-    """Stay length in days, rounded to one decimal with halves to even."""
-    seconds = F.unix_micros(dischtime.cast("timestamp")) - F.unix_micros(admittime.cast("timestamp"))
-    return F.bround(seconds.cast("double") / F.lit(8640.0 * 1e6), 0) / F.lit(10.0)
+    """Stay length in days, rounded to one decimal with halves to even.
+
+    The seconds are those of the interval between the two wall-clock times, so
+    a change of the session's time zone or its clocks does not matter.
+    """
+    stay = dischtime - admittime
+    units = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    seconds = sum((F.extract(F.lit(u), stay).cast("double") * n for u, n in units.items()), F.lit(0.0))
+    return F.bround(seconds / F.lit(8640.0), 0) / F.lit(10.0)
 
 
 def los_class(days):
@@ -148,11 +154,6 @@ def label_vocabulary(facts: DataFrame, kind: str = "diagnosis") -> DataFrame:
     return firsts.select("short_code", F.row_number().over(w).cast("int").alias("position"))
 
 
-# Largest label space attached to rows as one array literal; beyond it the
-# indicators are built by an equi-join on the label.
-LITERAL_VOCABULARY_LIMIT = 20000
-
-
 def label_space(rows: DataFrame, codes_col: str = "short_codes") -> DataFrame:
     """Distinct labels of comma-separated label sets, with 1-based positions in code-point order."""
     labels = (rows.select(F.explode(F.split(F.col(codes_col), ",")).alias("label"))
@@ -165,23 +166,17 @@ def multi_hot(rows: DataFrame, vocabulary: DataFrame, codes_col: str = "short_co
     """Indicator vector of each row's comma-separated labels over the vocabulary.
 
     ``vocabulary`` has ``label`` and ``position`` (1-based, as from
-    ``label_space``).  Labels outside it are ignored.  A vocabulary of at most
-    ``LITERAL_VOCABULARY_LIMIT`` labels (checked by count) becomes one array
-    literal evaluated per row with no shuffle; a larger one is matched by an
-    equi-join on the label and regrouped per row.
+    ``label_space``).  Labels outside it are ignored.  Each row's labels are
+    matched by an equi-join, whatever the size of the vocabulary.
     """
     n_labels = vocabulary.count()
     present = F.split(F.col(codes_col), ",")
-    if n_labels <= LITERAL_VOCABULARY_LIMIT:
-        ordered = [r["label"] for r in vocabulary.orderBy("position").select("label").collect()]
-        vocab = F.array(*[F.lit(v) for v in ordered]) if ordered else F.array().cast("array<string>")
-        ind = F.transform(vocab, lambda v: F.array_contains(present, v).cast("int"))
-        return rows.select(*keys, ind.alias("indicators"))
     hits = (rows.select(*keys, F.explode(F.array_distinct(present)).alias("label"))
             .join(vocabulary, "label")
             .groupBy(*keys).agg(F.collect_list("position").alias("hit")))
     every = rows.select(*keys).join(hits, list(keys), "left")
-    ind = F.transform(F.sequence(F.lit(1), F.lit(n_labels)),
+    places = F.sequence(F.lit(1), F.lit(n_labels)) if n_labels else F.array().cast("array<int>")
+    ind = F.transform(places,
                       lambda i: F.coalesce(F.array_contains(F.col("hit"), i), F.lit(False)).cast("int"))
     return every.select(*keys, ind.alias("indicators"))
 

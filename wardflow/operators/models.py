@@ -31,8 +31,8 @@ from wardflow.operators import samples as sm
 
 WORD = r"(?U)[\p{L}\p{N}]+"
 NUM_FEATURES = 1 << 16
-# Largest label vocabulary spread over every test example as one literal array.
-LABEL_VOCABULARY_LIMIT = 20000
+# Labels that meet the test examples under one join key, about.
+LABELS_PER_BLOCK = 1000
 
 
 def balanced_weights(rows: DataFrame, label_col: str) -> DataFrame:
@@ -50,7 +50,7 @@ def text_pipeline(reg_param: float = 0.01, elastic_net: float = 0.0, max_iter: i
                   num_features: int = NUM_FEATURES, weighted: bool = True, multinomial: bool = False) -> Pipeline:
     tok = RegexTokenizer(inputCol="text", outputCol="words", pattern=WORD, gaps=False, toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label_index", regParam=reg_param,
                             elasticNetParam=elastic_net, maxIter=max_iter,
                             family="multinomial" if multinomial else "binomial")
@@ -190,9 +190,9 @@ def train_multilabel(rows: DataFrame, labels_col: str = "short_codes", alpha: fl
     over present terms, with add-alpha smoothing; the mean (not the sum)
     keeps long documents from drowning every rare label.  Counts ``(label, term)`` come from one join of document terms
     with document labels; scoring joins test terms with the label-term table
-    and adds each label's base value for the terms it never saw.  The label
-    vocabulary is spread over each test example as an array literal, checked
-    to be at most ``LABEL_VOCABULARY_LIMIT`` labels.
+    and adds each label's base value for the terms it never saw.  Every test
+    example meets the label vocabulary in blocks of labels, so the vocabulary
+    may have any size and never reaches the driver.
     """
     train = rows.where(F.col("split") == "train").dropDuplicates(["id"])
     test = rows.where(F.col("split") == "test").dropDuplicates(["id"])
@@ -200,9 +200,7 @@ def train_multilabel(rows: DataFrame, labels_col: str = "short_codes", alpha: fl
         .where(F.col("label") != "")
     n_docs = train.count()
     label_docs = doc_labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_l"))
-    vocab = [r["label"] for r in label_docs.orderBy("label").select("label").collect()]
-    if len(vocab) > LABEL_VOCABULARY_LIMIT:
-        raise ValueError(f"label vocabulary of {len(vocab)} exceeds {LABEL_VOCABULARY_LIMIT}")
+    blocks = label_docs.count() // LABELS_PER_BLOCK + 1
     terms = _doc_terms(train)
     term_docs = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
     joint = terms.join(doc_labels, "id").groupBy("label", "term").agg(F.count(F.lit(1)).alias("n_lt"))
@@ -224,8 +222,9 @@ def train_multilabel(rows: DataFrame, labels_col: str = "short_codes", alpha: fl
     per_doc_t = _doc_terms(test).join(term_docs, "term", "left").fillna(0, ["n_t"]).select("id", "term", "n_t")
     doc_sums = per_doc_t.groupBy("id").agg(F.count(F.lit(1)).alias("n_terms"),
                                            F.sum(F.log(F.col("n_t") + a)).alias("s_terms"))
-    labels_arr = F.array(*[F.lit(v) for v in vocab]) if vocab else F.array().cast("array<string>")
-    grid = test.select("id", F.explode(labels_arr).alias("label")).join(F.broadcast(label_docs), "label")
+    in_block = label_docs.withColumn("block", F.pmod(F.xxhash64("label"), F.lit(blocks)).cast("int"))
+    grid = (test.select("id", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+            .join(in_block, "block").drop("block"))
     n_terms = F.coalesce(F.col("n_terms"), F.lit(0)).cast("double")
     base = grid.join(doc_sums, "id", "left").select(
         "id", "label", F.greatest(n_terms, F.lit(1.0)).alias("n_terms"),

@@ -110,7 +110,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for set_name, file_name, content in zip(b["set_name"], b["file_name"], b["content"]):
             stem = file_name[:-4] if file_name.lower().endswith(".xml") else file_name
             try:
-                root = ET.fromstring(content.encode("utf-8"))
+                root = ET.fromstring(content)
                 kids = list(root)
                 note = "".join(kids[0].itertext()) if kids else None
                 tags = [{"tag": el.tag, "time": el.get("time")} for el in (list(kids[1]) if len(kids) > 1 else [])]

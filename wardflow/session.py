@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -63,12 +62,3 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A folder name no earlier run has used, under the work root."""
     stamp = time.strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file functions can use the path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardflow.operators.splits import DEFAULT_SEED, hash_rank
+from wardflow.functions.random import seeded_hash
+from wardflow.operators.splits import DEFAULT_SEED
 
 CSV_OPTIONS = {
     "header": "true",
@@ -36,8 +37,7 @@ def shuffled_for_writing(rows: DataFrame, seed: int = DEFAULT_SEED, key: str = "
     The global sort range-partitions the data, so a split spans many tasks
     and its part files, read in name order, give the shuffled order.
     """
-    ranked = hash_rank(rows, seed, [key], ["split"])
-    return ranked.orderBy("split", "rank").drop("rank", "total")
+    return rows.orderBy("split", seeded_hash(seed, key), key)
 
 
 def write_task_splits(rows: DataFrame, path: str, columns: Sequence[str], seed: int = DEFAULT_SEED,

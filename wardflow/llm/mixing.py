@@ -27,20 +27,20 @@ MAX_STEPS = 60
 STEPS_PER_TABLE = 6
 TOLERANCE = 1e-3
 
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_SYMBOLS = "#$%&*+=@^~_<>[]{}\\/|!"
+# Characters whose share of a text the classifier reads.
+SYMBOLS = {"_hashes": "#", "_bars": "|", "_shouts": "!", "_ands": "&"}
 
 
 def _inputs(text: Column) -> list[Column]:
-    """Words and character shares the classifier reads."""
+    """Words and shares of some characters."""
     text = F.coalesce(text, F.lit(""))
-    size = F.greatest(F.length(text), F.lit(1))
+    size = F.greatest(F.octet_length(text), F.lit(1))
 
-    def share(characters: str) -> Column:
-        return (F.length(text) - F.length(F.translate(text, characters, ""))) / size
+    def share(character: str) -> Column:
+        return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character), F.lit("")))) / size
 
     words = F.filter(F.split(text, r"[\s.,;:]+"), lambda w: w != "")
-    return [words.alias("_words"), share(_CAPITALS).alias("_capitals"), share(_SYMBOLS).alias("_symbols")]
+    return [words.alias("_words"), *[share(c).alias(name) for name, c in SYMBOLS.items()]]
 
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col: str = "doc_id",
@@ -56,8 +56,11 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     sample = (labelled.select(F.col(id_col).alias("_id"), index.cast("double").alias("_label"))
               .where("_id is not null and _label >= 0").dropDuplicates(["_id"])
               .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
-    read = docs.select(F.col(id_col).alias("id"), *_inputs(F.col(text_col)))
-    train = saved(read.join(F.broadcast(sample), F.col("id") == F.col("_id")).drop("_id"), "labelled")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    read = texts.select("id", *_inputs(F.col("text")))
+    # The sample is written first, so that only its texts are cut into words.
+    train = saved(texts.join(F.broadcast(sample), F.col("id") == F.col("_id")).drop("_id"), "labelled")
+    train = saved(train.select("id", "_label", *_inputs(F.col("text"))), "labelled")
     known = sorted(int(r[0]) for r in train.select("_label").distinct().collect())
     columns = [F.col("id"), F.size("_words").cast("bigint").alias("n_words")]
     if len(known) < 2:
@@ -66,7 +69,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     model = Pipeline(stages=[
         HashingTF(numFeatures=TERMS, binary=True, inputCol="_words", outputCol="_terms"),
         Normalizer(inputCol="_terms", outputCol="_unit"),
-        VectorAssembler(inputCols=["_unit", "_capitals", "_symbols"], outputCol="_features"),
+        VectorAssembler(inputCols=["_unit", *SYMBOLS], outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability",
                            family="multinomial", regParam=1e-3, maxIter=40)]).fit(train)
     # The model has a class for each index up to the largest one seen.

@@ -61,14 +61,16 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Sorted hashes of the words seen, and the number of each word in order of arrival.
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.numbers = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1 << 14, dtype=np.int64)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         """Encode new words; those that start with a space and a visible character are safe to join."""
         safe = [w[:1] == b" " and len(w) > 1 and b"<|" not in w for w in words]
         joined = [i for i, s in enumerate(safe) if s]
@@ -92,7 +94,9 @@ class WordTokenizer:
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
         self.ids[used: ends[-1]] = np.concatenate(found)
         self.ends[n + 1: n + 1 + len(found)] = ends
-        self.known.update(zip(hashes, range(n, n + len(found))))
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.numbers = np.insert(self.numbers, at, np.arange(n, n + len(found)))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Blocks of texts as ``(counts, ids)``: the number of ids of each text, and all of them in a row."""
@@ -116,13 +120,12 @@ class WordTokenizer:
                 self._forget()
             sample = np.empty(len(hashes), dtype=np.int64)
             sample[back] = np.arange(len(back))
-            keys = hashes.tolist()
-            new = [i for i, h in enumerate(keys) if h not in self.known]
-            if new:
+            new = np.flatnonzero(np.searchsorted(self.known, hashes) == np.searchsorted(self.known, hashes, side="right"))
+            if len(new):
                 raw = data.tobytes()
                 at_new, stop_new = at[sample[new]].tolist(), stop[sample[new]].tolist()
-                self._learn([keys[i] for i in new], [raw[a:b] for a, b in zip(at_new, stop_new)])
-            words = np.fromiter(map(self.known.__getitem__, keys), dtype=np.int64, count=len(keys))[back]
+                self._learn(hashes[new], [raw[a:b] for a, b in zip(at_new, stop_new)])
+            words = self.numbers[np.searchsorted(self.known, hashes)][back]
             sizes = self.ends[words + 1] - self.ends[words]
             total = np.cumsum(sizes)
             ids = self.ids[np.repeat(self.ends[words + 1] - total, sizes) + np.arange(total[-1] if len(total) else 0)]

@@ -259,7 +259,8 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric bundle of every task, saved as ``(dataset, metric, value)`` rows."""
     from wardflow.sources.prediction_files import write_metrics
-    bundle = mt.evaluate(_predictions(spark, data_dir))
+    prepared = _materialize(spark, mt.prepared(_predictions(spark, data_dir)), "prepared_predictions")
+    bundle = mt.evaluate_prepared(prepared)
     out = new_output_dir(spark, "metrics")
     write_metrics(bundle, out)
     return (spark.read.parquet(out)

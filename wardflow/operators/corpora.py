@@ -139,21 +139,25 @@ def route_by_keywords(docs: DataFrame, corpus: str = "article") -> DataFrame:
 def has_admission_section(docs: DataFrame, admission: Sequence[str] = ARTICLE_ADMISSION,
                           corpus: str = "article") -> DataFrame:
     """Articles with some annotation whose cleaned heading is exactly in ``admission``, with their count."""
-    names = _lit_array(admission)
-    hits = F.size(F.filter("annotations", lambda a: F.coalesce(
-        F.array_contains(names, clean_heading(a["section_heading"])), F.lit(False))))
     return (docs.where(F.col("corpus") == corpus)
-            .select("doc_id", hits.cast("bigint").alias("n_admission_spans"))
+            .select("doc_id", _admission_spans(admission).cast("bigint").alias("n_admission_spans"))
             .where(F.col("n_admission_spans") > 0))
 
 
+def _admission_spans(admission: Sequence[str]) -> Column:
+    """How many annotations of a row have a cleaned heading exactly in ``admission``."""
+    names = _lit_array(admission)
+    return F.size(F.filter("annotations", lambda a: F.coalesce(
+        F.array_contains(names, clean_heading(a["section_heading"])), F.lit(False))))
+
+
 def _ordered_join(entries: Column, sep: str) -> Column:
     """Join the ``text`` of ``struct(order..., text)`` entries in order."""
     return F.array_join(F.transform(F.array_sort(entries), lambda e: e["text"]), sep)
 
 
 def article_pairs(docs: DataFrame, admission: Sequence[str] = ARTICLE_ADMISSION,
-                  discharge: Sequence[str] = ARTICLE_DISCHARGE, holdout=None) -> DataFrame:
+                  discharge: Sequence[str] = ARTICLE_DISCHARGE, holdout=None, corpus: str = "article") -> DataFrame:
     """Admission and discharge sides of case-report articles.
 
     Articles without an exact admission heading are skipped; ``holdout``
@@ -161,18 +165,17 @@ def article_pairs(docs: DataFrame, admission: Sequence[str] = ARTICLE_ADMISSION,
     both-sides filter.  Spans join in annotation order with single spaces,
     ``[`` deleted.
     """
-    kept = docs.join(has_admission_section(docs, admission).select("doc_id"), "doc_id", "left_semi")
-    spans = (indexed_spans(kept, ["section_heading"])
-             .select("doc_id", "pos", F.replace("text", F.lit("["), F.lit("")).alias("text"),
-                     heading_side(clean_heading("section_heading"), admission, discharge).alias("side")))
-    per_doc = (spans.repartition("doc_id")
-               .groupBy("doc_id")
-               .agg(F.collect_list(F.when(F.col("side") == "admission", F.struct("pos", "text"))).alias("a"),
-                    F.collect_list(F.when(F.col("side") == "discharge", F.struct("pos", "text"))).alias("d")))
-    sides = kept.select("doc_id").join(per_doc, "doc_id", "left").select(
-        "doc_id",
-        tx.strip(F.coalesce(_ordered_join(F.col("a"), " "), F.lit(""))).alias("admission"),
-        tx.strip(F.coalesce(_ordered_join(F.col("d"), " "), F.lit(""))).alias("discharge"))
+    spans = F.transform("annotations", lambda a: F.struct(
+        heading_side(clean_heading(a["section_heading"]), admission, discharge).alias("side"),
+        F.replace(tx.codepoint_slice(F.col("text"), a["begin"], a["length"]), F.lit("["), F.lit("")).alias("text")))
+
+    def side(name: str) -> Column:
+        texts = F.transform(F.filter("spans", lambda s: s["side"] == name), lambda s: s["text"])
+        return tx.strip(F.array_join(texts, " ")).alias(name)
+
+    sides = (docs.where((F.col("corpus") == corpus) & (_admission_spans(admission) > 0))
+             .select("doc_id", spans.alias("spans"))
+             .select("doc_id", side("admission"), side("discharge")))
     if holdout is not None:
         sides = holdout(sides)
     return _both_sides(sides)

@@ -8,7 +8,7 @@ label).  Rows equal in ``(task, example_id, label)`` are copies and count once.
 Confusion counts are aggregated per (task, class), a table bounded by the
 label space, and every metric is derived from it.  Rank statistics (AUROC,
 Spearman) first collapse rows to distinct values, then compute exact
-cumulative counts with ``prefix_counts``: values are bucketed by range per
+cumulative counts with ``prefix_counts``: values are bucketed by quantile per
 group, bucket totals give each bucket's offset, and the cumulative count
 inside a bucket is a window over that bucket only, so no step ranks a whole
 table in one task.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 # Kind of each task of the predictions table.
 TASK_KINDS = {"mp": "binary", "los": "multiclass", "dia": "multilabel"}
+# Buckets of a group's distinct values; a power of two.
 PREFIX_BUCKETS = 1024
 LOSS_EPS = 1e-15
 
@@ -89,7 +90,10 @@ def _f1(tp: Column, fp: Column, fn: Column) -> Column:
 
 def accuracy(predictions: DataFrame, task_kinds: dict[str, str] = TASK_KINDS) -> DataFrame:
     """Share of correct predictions: per example (binary, multi-class), per cell (multi-label)."""
-    prep = prepared(predictions, task_kinds)
+    return _accuracy(prepared(predictions, task_kinds))
+
+
+def _accuracy(prep: DataFrame) -> DataFrame:
     ex = examples(prep).select("task", F.coalesce(F.col("t") == F.col("p"), F.lit(False)).alias("ok"))
     cells = prep.where(F.col("kind") == "multilabel").select("task", (F.col("y") == F.col("pred")).alias("ok"))
     return (ex.unionByName(cells).groupBy("task")
@@ -156,8 +160,23 @@ def classification_report(predictions: DataFrame, task_kinds: dict[str, str] = T
     return per_class.unionByName(micro).unionByName(macro).unionByName(weighted)
 
 
-def prefix_counts(df: DataFrame, group_cols: Sequence[str], value_col: str, count_cols: Sequence[str],
-                  buckets: int = PREFIX_BUCKETS) -> DataFrame:
+def with_quantile_bucket(values: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Add ``_b``, the quantile bucket of each row's value within its group.
+
+    The cuts are approximate quantiles of the group's rows, so buckets hold about
+    equally many rows however the values cluster; equal values share a bucket.
+    """
+    g = list(group_cols)
+    shares = [i / PREFIX_BUCKETS for i in range(1, PREFIX_BUCKETS)]
+    cuts = values.groupBy(*g).agg(F.percentile_approx(value_col, shares).alias("_cuts"))
+    # Binary search for the number of cuts that do not exceed the value.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(PREFIX_BUCKETS.bit_length() - 1))])
+    bucket = F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        F.element_at("_cuts", found + step) <= F.col(value_col), found + step).otherwise(found))
+    return values.join(cuts, g).withColumn("_b", bucket).drop("_cuts")
+
+
+def prefix_counts(df: DataFrame, group_cols: Sequence[str], value_col: str, count_cols: Sequence[str]) -> DataFrame:
     """Per (group, distinct value): the summed counts and the sums over strictly lower values.
 
     Output columns: groups, ``value_col``, each count column, ``below_<count>``
@@ -165,12 +184,7 @@ def prefix_counts(df: DataFrame, group_cols: Sequence[str], value_col: str, coun
     """
     g = list(group_cols)
     sums = [F.sum(c).cast("bigint").alias(c) for c in count_cols]
-    dist = df.groupBy(*g, value_col).agg(*sums)
-    rng = dist.groupBy(*g).agg(F.min(value_col).alias("_lo"), F.max(value_col).alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(F.floor((F.col(value_col) - F.col("_lo")) / span * buckets),
-                                      F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    dist = dist.join(rng, g).withColumn("_b", bucket).drop("_lo", "_hi")
+    dist = with_quantile_bucket(df.groupBy(*g, value_col).agg(*sums), g, value_col)
     btot = dist.groupBy(*g, "_b").agg(*[F.sum(c).alias("_bt_" + c) for c in count_cols])
     before = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*g)
@@ -340,15 +354,13 @@ def probability_vectors(predictions: DataFrame, task_kinds: dict[str, str] = TAS
     A label a task has but an example lacks gets null at its place.
     """
     prep = predictions.dropDuplicates(["task", "example_id", "label"])
-    labels = prep.select("task", "label").distinct()
-    exs = prep.select("task", "example_id").distinct()
-    grid = exs.join(labels, "task")
-    full = grid.join(prep.select("task", "example_id", "label", "score", "y"),
-                     ["task", "example_id", "label"], "left")
-    per = full.groupBy("task", "example_id").agg(
-        F.array_sort(F.collect_list(F.struct("label", "score", "y"))).alias("v"))
-    return per.select("task", "example_id", F.transform("v", lambda e: e["score"]).alias("probs"),
-                      F.transform("v", lambda e: e["y"]).alias("labels"))
+    spaces = prep.groupBy("task").agg(F.collect_set("label").alias("space"))
+    per = prep.groupBy("task", "example_id").agg(F.collect_list(F.struct("label", "score", "y")).alias("own"))
+    lacking = F.transform(F.array_except("space", F.col("own.label")), lambda label: F.struct(
+        label.alias("label"), F.lit(None).cast(predictions.schema["score"].dataType).alias("score"),
+        F.lit(None).cast(predictions.schema["y"].dataType).alias("y")))
+    full = per.join(spaces, "task").select("task", "example_id", F.array_sort(F.concat("own", lacking)).alias("v"))
+    return full.select("task", "example_id", F.col("v.score").alias("probs"), F.col("v.y").alias("labels"))
 
 
 def evaluate(predictions: DataFrame, task_kinds: dict[str, str] = TASK_KINDS) -> DataFrame:
@@ -358,10 +370,14 @@ def evaluate(predictions: DataFrame, task_kinds: dict[str, str] = TASK_KINDS) ->
     ``f1_0`` and ``f1_1`` for binary tasks; ``roc_auc_weighted`` for
     multi-class and multi-label tasks.
     """
-    prep = prepared(predictions, task_kinds)
+    return evaluate_prepared(prepared(predictions, task_kinds))
+
+
+def evaluate_prepared(prep: DataFrame) -> DataFrame:
+    """The bundle of ``evaluate`` from rows of ``prepared``; many metrics read them, so save them first."""
     cc = confusion_counts(prep)
     kinds = prep.select("task", "kind").distinct()
-    acc = accuracy(predictions, task_kinds).select("task", F.col("accuracy").alias("acc"))
+    acc = _accuracy(prep).select("task", F.col("accuracy").alias("acc"))
     f1 = _f1_from_counts(cc)
     mcc = _mcc_from_counts(cc)
     auc = _auroc_bundle(prep)

@@ -96,7 +96,33 @@ def test_bundle_agrees_with_single_metrics(spark, preds):
     ("accuracy", mt.accuracy, mt.ACCURACY_SQL), ("f1", mt.f1_scores, mt.F1_SCORES_SQL),
     ("mcc", mt.matthews_correlation, mt.MATTHEWS_CORRELATION_SQL), ("loss", mt.mean_loss, mt.MEAN_LOSS_SQL),
     ("weights", mt.class_weights, mt.CLASS_WEIGHTS_SQL), ("ml", mt.multilabel_auroc, mt.MULTILABEL_AUROC_SQL),
+    ("cuts", mt.decision_thresholds, mt.DECISION_THRESHOLDS_SQL),
     ("mc", mt.multiclass_auroc, mt.MULTICLASS_AUROC_SQL), ("bin", mt.binary_auroc, mt.BINARY_AUROC_SQL)])
 def test_metrics_match_sql(spark, sf001, name, fn, sql):
     got, want = same_rows(fn(load(spark, sf001, "predictions")), duck_for(sf001), sql)
     assert got == want and got
+
+
+def test_clustered_scores_fill_many_buckets(spark):
+    scores = spark.range(200_000).selectExpr("1 g", "if(id = 0, 1.0D, id / 1e9D) score", "cast(id % 3 = 0 as int) y")
+    sizes = mt.with_quantile_bucket(scores, ["g"], "score").groupBy("_b").count().toPandas()["count"]
+    assert sizes.sum() == 200_000 and sizes.max() < 10_000
+    # The low scores rise with the id, and every third id is positive; the highest score is positive too.
+    n_pos, n_neg = 66_667, 133_333
+    below = sum(2 * k for k in range(1, n_pos)) + n_neg
+    assert math.isclose(mt.auroc_by_group(scores, ["g"]).first()["auroc"], below / (n_pos * n_neg))
+
+
+def test_probability_vectors_mark_missing_labels(spark):
+    df = spark.createDataFrame([("dia", 1, "b", 1, 0.5, 1), ("dia", 1, "a", 0, 0.2, 0), ("dia", 1, "a", 0, 0.2, 0),
+                                ("dia", 2, "b", 0, 0.1, 0), ("mp", 1, "1", 1, 0.9, 1)], SCHEMAS["predictions"])
+    got = {(r["task"], r["example_id"]): (r["probs"], r["labels"]) for r in mt.probability_vectors(df).collect()}
+    assert got == {("dia", 1): ([0.2, 0.5], [0, 1]), ("dia", 2): ([None, 0.1], [None, 0]), ("mp", 1): ([0.9], [1])}
+
+
+def test_decision_threshold_example(spark):
+    rows = [("mp", i, "1", y, s, 0) for i, (s, y) in enumerate([(0.9, 1), (0.6, 1), (0.6, 0), (0.2, 0)])]
+    df = spark.createDataFrame([*rows, rows[0], ("dia", 1, "401", 0, 0.7, 1)], SCHEMAS["predictions"])
+    got = {r["label"]: tuple(r)[2:] for r in mt.decision_thresholds(df).collect()}
+    assert got["1"] == (2, 0.6, 2 / 3, 1.0, 0.8)
+    assert got["401"] == (0, None, None, None, None)

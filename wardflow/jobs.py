@@ -26,7 +26,9 @@ MORTALITY_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructFiel
                                  T.StructField("hospital_expire_flag", T.IntegerType())])
 LOS_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
                            T.StructField("los_label", T.IntegerType())])
-CODES_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
+READMISSION_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
+                                   T.StructField("readmitted", T.IntegerType())])
+CODES_SCHEMA =T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
                              T.StructField("short_codes", T.StringType())])
 LABELS_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
                               T.StructField("labels", T.StringType())])
@@ -137,6 +139,13 @@ def length_of_stay_task(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_and_read(spark, length_of_stay_rows(spark, data_dir), "length_of_stay_task", LOS_SCHEMA)
 
 
+def readmission_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-day readmission dataset written as one quoted CSV folder per split, shuffled with seed 123."""
+    t = Tables(spark, data_dir)
+    rows = tk.readmission_task(t.notes, t.admissions, t.patient_splits)
+    return _write_and_read(spark, rows, "readmission_task", READMISSION_SCHEMA)
+
+
 def _facts(t: Tables, kind: str) -> DataFrame:
     return t.diagnoses if kind == "diagnosis" else t.procedures
 
@@ -303,6 +312,10 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.regression_metrics(_predictions(spark, data_dir))
 
 
+def decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.decision_thresholds(_predictions(spark, data_dir))
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.class_weights(_predictions(spark, data_dir))
 
@@ -538,6 +551,13 @@ def sentence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pairs_with_text_files(spark, sentence_pair_rows(spark, data_dir), "sentence_pairs", order_col="id")
 
 
+def sentence_pairs_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs in the training and validation files of the sentence pairs; a split without pairs counts 0."""
+    counts = sentence_pairs(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("pairs"))
+    splits = spark.createDataFrame([("train",), ("val",)], "split string")
+    return splits.join(counts, "split", "left").select("split", F.coalesce("pairs", F.lit(0)).alias("pairs"))
+
+
 def risk_factor_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled admission sentences per record, written as one quoted CSV."""
     from wardflow.operators import records as rc

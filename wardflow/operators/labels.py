@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import codes
@@ -78,6 +78,33 @@ def length_of_stay_label(admissions: DataFrame) -> DataFrame:
             .withColumn("los_label", los_class(F.col("days"))))
 
 
+RETURN_DAYS = 30
+
+
+def readmission_label(admissions: DataFrame, days: int = RETURN_DAYS) -> DataFrame:
+    """Per stay with a discharge time: whether the patient's next stay began within ``days`` of it.
+
+    Stays are looked up in periods of ``days``, so a return lies in the period
+    of the discharge or the one after it and no patient's stays meet as a whole.
+    """
+    def period(time: str) -> Column:
+        return F.floor(F.unix_date(F.col(time).cast("date")) / days)
+
+    stays = distinct_stays(admissions).select("hadm_id", "subject_id", "admittime", "dischtime")
+    left = stays.where(F.col("dischtime").isNotNull())
+    sought = left.select("hadm_id", "subject_id", "dischtime",
+                         F.explode(F.array(period("dischtime"), period("dischtime") + 1)).alias("period"))
+    begun = stays.select("subject_id", F.col("hadm_id").alias("next_id"), "admittime", period("admittime").alias("period"))
+    after = F.col("dischtime") + F.make_dt_interval(F.lit(days))
+    returned = (sought.alias("s").join(begun.alias("b"), (F.col("s.subject_id") == F.col("b.subject_id"))
+                                       & (F.col("s.period") == F.col("b.period"))
+                                       & (F.col("next_id") != F.col("hadm_id"))
+                                       & (F.col("admittime") > F.col("dischtime")) & (F.col("admittime") <= after),
+                                       "left_semi").select("hadm_id").distinct())
+    return (left.select("hadm_id").join(returned.withColumn("readmitted", F.lit(1)), "hadm_id", "left")
+            .select("hadm_id", F.coalesce("readmitted", F.lit(0)).alias("readmitted")))
+
+
 def truncate_codes(facts: DataFrame, kind: str) -> DataFrame:
     """Short and long code of every non-null code of a fact table (repeats stay)."""
     code = F.col("icd9_code")
@@ -234,6 +261,14 @@ FROM (SELECT {_DIAGNOSIS_SHORT} AS short_code, row_id FROM diagnoses WHERE icd9_
 GROUP BY short_code
 """
 
+READMISSION_LABEL_SQL = """
+WITH s AS (SELECT DISTINCT hadm_id, subject_id, admittime, dischtime FROM admissions)
+SELECT hadm_id, CAST(EXISTS (SELECT 1 FROM s r WHERE r.subject_id = s.subject_id AND r.hadm_id <> s.hadm_id
+                             AND r.admittime > s.dischtime AND r.admittime <= s.dischtime + INTERVAL 30 DAY)
+                     AS INTEGER) AS readmitted
+FROM s WHERE dischtime IS NOT NULL
+"""
+
 LENGTH_OF_STAY_LABEL_SQL = """
 WITH s AS (SELECT DISTINCT hadm_id, admittime, dischtime FROM admissions WHERE dischtime IS NOT NULL),
 d AS (SELECT hadm_id, round_even((epoch_us(dischtime) - epoch_us(admittime)) / 8640000000.0, 0) / 10 AS days

@@ -169,11 +169,14 @@ def with_quantile_bucket(values: DataFrame, group_cols: Sequence[str], value_col
     g = list(group_cols)
     shares = [i / PREFIX_BUCKETS for i in range(1, PREFIX_BUCKETS)]
     cuts = values.groupBy(*g).agg(F.percentile_approx(value_col, shares).alias("_cuts"))
-    # Binary search for the number of cuts that do not exceed the value.
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(PREFIX_BUCKETS.bit_length() - 1))])
-    bucket = F.aggregate(steps, F.lit(0), lambda found, step: F.when(
-        F.element_at("_cuts", found + step) <= F.col(value_col), found + step).otherwise(found))
-    return values.join(cuts, g).withColumn("_b", bucket).drop("_cuts")
+    # Binary search for the number of cuts that do not exceed the value.  Plain columns instead of a lambda
+    # keep it in the generated code of the join, which would otherwise hold the cuts once for each row.
+    placed = values.join(cuts, g).withColumn("_b", F.lit(0))
+    for i in reversed(range(PREFIX_BUCKETS.bit_length() - 1)):
+        further = F.col("_b") + (1 << i)
+        placed = placed.withColumn("_b", F.when(F.element_at("_cuts", further) <= F.col(value_col), further)
+                                   .otherwise(F.col("_b")))
+    return placed.drop("_cuts")
 
 
 def prefix_counts(df: DataFrame, group_cols: Sequence[str], value_col: str, count_cols: Sequence[str]) -> DataFrame:
@@ -320,6 +323,29 @@ def regression_metrics(predictions: DataFrame, task_kinds: dict[str, str] = TASK
         F.when((sd_rs > 0) & (sd_ry > 0), F.corr("r_score", "r_yv")).alias("spearman"))
 
 
+def decision_thresholds(predictions: DataFrame, task_kinds: dict[str, str] = TASK_KINDS) -> DataFrame:
+    """Per label of binary and multi-label tasks: the score cut with the best F1, the highest one of ties.
+
+    An example counts as predicted positive from the cut upwards.  A label
+    without positives has no cut.
+    """
+    prep = prepared(predictions, task_kinds).where(F.col("kind").isin("binary", "multilabel"))
+    positive = F.col("y") == 1
+    flagged = prep.select("task", "label", F.col("score").cast("double").alias("threshold"),
+                          positive.cast("int").alias("pos"), (~positive).cast("int").alias("neg"))
+    tp, fn = F.col("total_pos") - F.col("below_pos"), F.col("below_pos")
+    fp = F.col("total_neg") - F.col("below_neg")
+    cuts = prefix_counts(flagged, ["task", "label"], "threshold", ["pos", "neg"]).select(
+        "task", "label", "total_pos", "threshold", _ratio(tp, tp + fp).alias("precision"),
+        _ratio(tp, tp + fn).alias("recall"), _f1(tp, fp, fn).alias("f1"))
+    columns = ["threshold", "precision", "recall", "f1"]
+    best = cuts.groupBy("task", "label").agg(
+        F.first("total_pos").alias("positives"),
+        F.max_by(F.struct(*columns), F.struct("f1", "threshold")).alias("best"))
+    return best.select("task", "label", "positives",
+                       *[F.when(F.col("positives") > 0, F.col("best")[c]).alias(c) for c in columns])
+
+
 def class_weights(predictions: DataFrame, task_kinds: dict[str, str] = TASK_KINDS) -> DataFrame:
     """Balanced weights ``n / (k * n_c)`` per class of binary and multi-class tasks."""
     ex = examples(prepared(predictions, task_kinds)).where(F.col("t").isNotNull())
@@ -512,7 +538,24 @@ e AS (SELECT task, example_id,
 SELECT task, count(*) AS n, avg(l) AS loss FROM e GROUP BY task
 """
 
-CLASS_WEIGHTS_SQL = CONFUSION_COUNTS_SQL.replace("), cc AS", "), unused AS") + """
+DECISION_THRESHOLDS_SQL = f"""
+WITH p AS (SELECT task, label, y, score FROM ({_DEDUPED}) WHERE task = 'dia' OR (task = 'mp' AND label = '1')),
+n AS (SELECT task, label, count(*) FILTER (WHERE y = 1) AS positives FROM p GROUP BY task, label),
+c AS (SELECT DISTINCT task, label, score AS threshold FROM p),
+k AS (SELECT task, label, threshold, count(*) FILTER (WHERE y = 1) AS tp, count(*) AS predicted
+      FROM c JOIN p USING (task, label) WHERE score >= threshold GROUP BY task, label, threshold),
+r AS (SELECT *, 2.0 * tp / (predicted + positives) AS f1,
+             row_number() OVER (PARTITION BY task, label
+                                ORDER BY 2.0 * tp / (predicted + positives) DESC, threshold DESC) AS place
+      FROM k JOIN n USING (task, label))
+SELECT task, label, positives, CASE WHEN positives > 0 THEN threshold END AS threshold,
+       CASE WHEN positives > 0 THEN tp::DOUBLE / predicted END AS precision,
+       CASE WHEN positives > 0 THEN tp::DOUBLE / positives END AS recall,
+       CASE WHEN positives > 0 THEN f1::DOUBLE END AS f1
+FROM r WHERE place = 1
+"""
+
+CLASS_WEIGHTS_SQL =CONFUSION_COUNTS_SQL.replace("), cc AS", "), unused AS") + """
 , k AS (SELECT task, t AS class, count(*) AS n_c FROM ex WHERE t IS NOT NULL GROUP BY task, t)
 SELECT task, class, n_c, (sum(n_c) OVER (PARTITION BY task))::DOUBLE
        / (count(*) OVER (PARTITION BY task) * n_c) AS weight FROM k

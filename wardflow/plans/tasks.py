@@ -47,6 +47,15 @@ def length_of_stay_task(notes: DataFrame, admissions: DataFrame, patient_splits:
             .select(F.col("hadm_id").alias("id"), "text", "los_label", "split"))
 
 
+def readmission_task(notes: DataFrame, admissions: DataFrame, patient_splits: DataFrame) -> DataFrame:
+    """Return within 30 days of discharge, told from the whole summary of surviving stays."""
+    texts = task_texts(notes, admissions, admission_only=False)
+    survivors = lb.with_death_flag(texts, admissions).where(F.col("hospital_expire_flag") == 0)
+    labelled = survivors.join(lb.readmission_label(admissions), "hadm_id")
+    return (split_by_patient_lists(labelled, patient_splits)
+            .select(F.col("hadm_id").alias("id"), "text", "readmitted", "split"))
+
+
 def code_group_task(notes: DataFrame, admissions: DataFrame, facts: DataFrame, patient_splits: DataFrame,
                     kind: str, admission_only: bool = True) -> DataFrame:
     """Distinct grouped codes of each stay (diagnoses or procedures), comma-joined."""

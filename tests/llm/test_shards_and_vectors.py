@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
-from wardflow.llm.token_shards import read_token_shards, write_token_shards
+from wardflow.llm.token_shards import WordTokenizer, read_token_shards, write_token_shards
 from wardflow.llm.vector_duplicates import vector_duplicates
 from wardflow.llm.wavelet_matrix import read_shard, write_shard
 from wardflow.session import new_output_dir
@@ -45,6 +47,15 @@ def test_token_shards_round_trip(spark):
     assert sorted(map(tuple, read_token_shards(spark, out).collect())) == want
 
 
+def test_white_space_is_encoded_as_in_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = WordTokenizer(path)
+    runs = ["".join(r) for n in range(5) for r in itertools.product(" \n\t", repeat=n)]
+    texts = ["a\n\nb", "a \n\nb", "a\n\n\n\nb", *[f"a{r}{end}" for end in ("b", ".", "'s", "") for r in runs], *runs, "b"]
+    got = [part.tolist() for counts, ids in encoder.encode(pa.array(texts)) for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert got == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((40, 16))

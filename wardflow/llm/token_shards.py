@@ -34,11 +34,15 @@ def piece_starts(starts: np.ndarray, data: np.ndarray) -> np.ndarray:
 
     It cuts between letters, punctuation and white space, except that one
     space joins what follows and an apostrophe may join the letters after it.
+    Before a visible character, the last white space of a run stands apart
+    from the others; at the end of a text the run stays whole.
     """
     kind = _KIND[data]
+    last = (kind[:-1] == _SPACE) & (kind[1:] != _SPACE)
+    last[starts[(starts > 0) & (starts < len(data))] - 1] = False
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[1:-1] = (kind[1:] != kind[:-1]) & (data[:-1] != 32) & ~((data[:-1] == 39) & (kind[1:] == _WORD))
-    cut[:-2] |= (data[:-1] == 32) & (kind[1:] != _SPACE)
+    cut[:-2] |= last
     cut[starts] = True
     return np.flatnonzero(cut[:-1])
 
@@ -75,7 +79,7 @@ class WordTokenizer:
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         """Encode new words; those that start with a space and a visible character are safe to join."""
-        safe = [w[:1] == b" " and len(w) > 1 and b"<|" not in w for w in words]
+        safe = [w[:1] == b" " and len(w) > 1 and not w[1:2].isspace() and b"<|" not in w for w in words]
         joined = [i for i, s in enumerate(safe) if s]
         found: list = [None] * len(words)
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow.llm.components import connected_components
-from wardflow.llm.decontamination import benchmark_passages, without_benchmark
+from wardflow.llm.decontamination import MASKS, PASSAGE_WORDS, benchmark_passages, without_benchmark
 from wardflow.llm.line_runs import delete_repeated_runs
 from wardflow.llm.mixing import drawn, mixing_rates
 from wardflow.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -86,12 +87,33 @@ def test_benchmark_passages_tolerate_substitutions(spark):
     docs = frame(spark, texts)
     got = {(r["doc_id"], r["item_id"]): (r["first_word"], r["equal_words"])
            for r in benchmark_passages(docs, benchmark).collect()}
-    assert got.pop((1, 0)) == (50, 26) and got.pop((2, 1)) == (0, 14)
+    assert got.pop((1, 0)) == (50, 26) and got.pop((2, 1)) == (0, 14) and got.pop((3, 2)) == (0, 5)
     assert set(got) <= {(7, 0)}
-    assert {1, 2}.isdisjoint(r["doc_id"] for r in without_benchmark(docs, benchmark).collect())
+    assert {1, 2, 3}.isdisjoint(r["doc_id"] for r in without_benchmark(docs, benchmark).collect())
     assert benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_seed_fits_between_all_placements_of_unequal_words():
+    for size in range(1, 2 * PASSAGE_WORDS):
+        masks = MASKS[max(n for n in MASKS if n <= size)]
+        read = [sum(1 << (at + i) for i, used in enumerate(m) if used == "1")
+                for m in masks for at in range(size - len(m) + 1)]
+        changed = np.array([sum(1 << i for i in places) for places in itertools.combinations(range(size), size // 5)])
+        assert np.any([changed & r == 0 for r in read], axis=0).all(), size
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up questions.
+    items = ["Who wrote it?", "What is the tallest hill", "one two three four five six seven eight nine ten eleven",
+             "世界上最高的山峰是哪一座？", "“Yes”", " ".join(f"w{i}" for i in range(20))]
+    texts = ["so who wrote it then", "what is a tallest hill", "one two x four five six seven eight x ten eleven",
+             "请问，世界上最长的山岭是哪一座呢", "yes, sir", " ".join("x" if i in (6, 7, 12, 13) else f"w{i}" for i in range(20)),
+             "who wrote them", "what is a tall hill", "one x three x five six x eight nine ten eleven", "世界很大"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    got = benchmark_passages(frame(spark, list(enumerate(texts))), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(i, i) for i in range(6)}
+
+
 @pytest.fixture(scope="module")
 def judged(spark):
     rng = random.Random(3)

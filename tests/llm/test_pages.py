@@ -30,6 +30,13 @@ def test_written_rules_and_mined_rules(spark):
     assert judge_urls(pages, rules, labelled.limit(0)).count() == len(urls)
 
 
+def test_rare_bad_hosts_are_found_among_many_addresses(spark):
+    labelled = spark.range(10_000).selectExpr(
+        "concat(if(id < 20, 'http://bad.net/', 'http://good.org/'), id) as url", "if(id < 20, 'block', 'allow') as verdict")
+    pages = spark.createDataFrame([(1, "http://bad.net/x"), (2, "http://good.org/x")], "page_id bigint, url string")
+    assert {r["page_id"]: r["verdict"] for r in judge_urls(pages, [], labelled).collect()} == {1: "block", 2: "allow"}
+
+
 def test_archives_round_trip(spark):
     # The second payload looks like a record of its own.
     html = ["<p>é</p>", "\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n", None, "", "<p>é</p>", "long " * 100_000, "<p>é</p>"]

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.storage import saved
 
-# A combination must occur in this share of the labelled addresses, and its
-# verdict must hold for this share of them.
-MIN_SUPPORT = 0.005
+# A combination must occur with its verdict in so many labelled addresses, however
+# many there are, and the verdict must hold for this share of those with the combination.
+MIN_ADDRESSES = 20
 MIN_CONFIDENCE = 0.75
 DEFAULT_VERDICT = "allow"
 
@@ -64,7 +64,7 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, parts), lambda x: F.length(x) > 2)))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
+def mine_rules(labelled: DataFrame, min_addresses: int = MIN_ADDRESSES,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules ``antecedent``, ``verdict``, ``confidence`` and the ``posting`` token they are listed under.
 
@@ -73,9 +73,12 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
     spark = labelled.sparkSession
     baskets = saved(labelled.where("verdict is not null and size(tokens) > 0").select(
         F.array_append("tokens", F.concat(F.lit(_VERDICT_MARK), "verdict")).alias("items")), "baskets")
-    if baskets.isEmpty():
+    total = baskets.count()
+    if total < min_addresses:
         return spark.createDataFrame([], "antecedent array<string>, verdict string, confidence double, posting string")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    # The share is rounded up to a count again; half an address less keeps that exact.
+    support = (min_addresses - 0.5) / total
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = (model.associationRules.withColumn("_to", F.col("consequent")[0])
              .where(F.col("_to").startswith(_VERDICT_MARK))
              .select("antecedent", F.substring("_to", len(_VERDICT_MARK) + 1, 100).alias("verdict"), "confidence"))

@@ -16,6 +16,7 @@ from wardflow.llm.line_runs import delete_repeated_runs
 from wardflow.llm.main_text import extract_main_text
 from wardflow.llm.mixing import mixing_rates
 from wardflow.llm.near_duplicates import near_duplicates
+from wardflow.llm.pair_encoding import decode_ids, encode_texts
 from wardflow.llm.quality import score_quality
 from wardflow.llm.token_shards import read_token_shards, write_token_shards
 from wardflow.llm.url_rules import UrlRule, judge_urls, url_path
@@ -28,6 +29,7 @@ URL_RULES = [UrlRule("allow", "org/"), UrlRule("block", "example.org/es/"), UrlR
 # Shares of the corpus' words that documents of each kind should have.
 DOMAIN_WEIGHTS = {"clean": 0.9, "junk": 0.08, "toxic": 0.02}
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,8 +43,8 @@ def domain_labels(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", domain.alias("domain"))
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +110,12 @@ def fit_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling rate of every document for the target shares of clean, junk and toxic words."""
     return mixing_rates(table(spark, data_dir, "documents"), domain_labels(table(spark, data_dir, "labels")),
                         DOMAIN_WEIGHTS)
+
+
+def encode_and_decode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of every document's byte-pair ids, and the checksum of the text decoded from them."""
+    path = tokenizer_path(WORD_TOKENIZER_FILE)
+    decoded = decode_ids(encode_texts(table(spark, data_dir, "documents"), path), path)
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -28,8 +28,10 @@ from wardflow.llm.shingles import WHITE_SPACE, text_blocks
 from wardflow.llm.word_memory import WordMemory
 
 # Pieces of words and pairs of tokens that a task remembers.
-REMEMBERED_PIECES = 500_000
-REMEMBERED_PAIRS = 1 << 19
+REMEMBERED_PIECES = 200_000
+REMEMBERED_PAIRS = 1 << 17
+# Rows whose tokens are spelled out at once.
+DECODED_ROWS = 128
 # Added to the last letter of a word, which has tokens of its own. Letters stand for bytes and lie below this.
 _LAST = 0x1000
 _NEVER = 1 << 40
@@ -217,17 +219,18 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "ids") -> Data
         for token, i in rules.get_vocab().items():
             names[i] = token
         tokens = pa.array(names, pa.large_string())
-        for part in parts:
-            lists = part.column(ids_col)
-            ids = lists.flatten()
-            known = pc.fill_null(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(names))), False)
-            words = tokens.take(pc.if_else(known, ids, None))
-            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])
-            kept = np.concatenate([[0], np.cumsum(words.is_valid().to_numpy(zero_copy_only=False))])[ends]
-            words = pa.LargeListArray.from_arrays(pa.array(kept, pa.int64()), words.drop_null())
-            texts = ([rules.decoder.decode(w) for w in words.to_pylist()] if rules.decoder
-                     else pc.binary_join(words, pa.scalar(" ", pa.large_string())).cast(pa.string()))
-            yield pa.RecordBatch.from_arrays([*part.columns, texts if isinstance(texts, pa.Array) else pa.array(texts)],
-                                             names=[*part.schema.names, "decoded"])
+        for whole in parts:
+            for at in range(0, len(whole), DECODED_ROWS):
+                part = whole.slice(at, DECODED_ROWS)
+                lists = part.column(ids_col)
+                ids = lists.flatten()
+                known = pc.fill_null(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(names))), False)
+                words = tokens.take(pc.if_else(known, ids, None))
+                ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(False))])
+                kept = np.concatenate([[0], np.cumsum(words.is_valid().to_numpy(False))])[ends]
+                words = pa.LargeListArray.from_arrays(pa.array(kept, pa.int64()), words.drop_null())
+                texts = (pa.array([rules.decoder.decode(w) for w in words.to_pylist()], pa.string()) if rules.decoder
+                         else pc.binary_join(words, pa.scalar(" ", pa.large_string())).cast(pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(decoded, schema)

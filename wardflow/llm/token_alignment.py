@@ -26,9 +26,12 @@ from wardflow.llm.token_shards import WordTokenizer
 from wardflow.llm.word_memory import WordMemory, ranges
 
 # Long texts are merged in stretches of so many tokens at once.
-STRETCH = 256
-# Rows whose links are listed at once, and groups above so many links that are listed by distinct tokens.
-LINKED_ROWS = 256
+STRETCH = 64
+# Steps after which finished stretches are cleared from the vectors.
+CLEARED_EVERY = 16
+_PAST, _DONE = 1 << 62, -1
+# Rows that are handled at once, and groups above so many links that are listed by distinct tokens.
+ROWS_AT_ONCE = 256
 LARGE_GROUP = 1024
 # Id pairs are held in one number: the second id takes the low bits.
 _ID_BITS = 20
@@ -54,19 +57,26 @@ def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, a_starts: np.ndarray,
     a = np.repeat(a_starts, pieces) + stretch * ranges(np.zeros(len(pieces), dtype=np.int64), pieces)
     stop = np.append(a_ends[a[1:]], a_ends[-1])
     b = np.searchsorted(b_ends, a_ends[a])
-    # The first token of a text may be behind in the other list, where the text before it has ended.
-    found_a, found_b = [], []
+    # Pointers of finished stretches run on until the next clearing; past the end they stay in place.
+    a_ends, b_ends = np.append(a_ends, _PAST), np.append(b_ends, _PAST)
+    cut_a, cut_b = np.zeros(len(a_ends), dtype=bool), np.zeros(len(b_ends), dtype=bool)
+    step = 0
     while len(a):
-        at_a, at_b = a_ends[a], b_ends[b]
-        cut = at_a == at_b
-        found_a.append(a[cut] + 1)
-        found_b.append(b[cut] + 1)
-        done = cut & (at_a >= stop)
-        a = a + (at_a <= at_b)
-        b = b + (at_b <= at_a)
-        if done.any():
-            a, b, stop = a[~done], b[~done], stop[~done]
-    return np.unique(np.concatenate(found_a)), np.unique(np.concatenate(found_b))
+        at_a, at_b = a_ends.take(a), b_ends.take(b)
+        cut = np.flatnonzero(at_a == at_b)
+        cut_a[a.take(cut)] = True
+        cut_b[b.take(cut)] = True
+        stop[cut[at_a.take(cut) >= stop.take(cut)]] = _DONE
+        a += at_a <= at_b
+        b += at_b <= at_a
+        step += 1
+        if step % CLEARED_EVERY == 0 or len(a) < CLEARED_EVERY:
+            left = np.flatnonzero(stop != _DONE)
+            a, b, stop = a.take(left), b.take(left), stop.take(left)
+        else:
+            np.minimum(a, len(a_ends) - 1, out=a)
+            np.minimum(b, len(b_ends) - 1, out=b)
+    return np.flatnonzero(cut_a[:-1]) + 1, np.flatnonzero(cut_b[:-1]) + 1
 
 
 class PieceTokenizer:
@@ -114,6 +124,12 @@ def _tokenizers(a_path: str, b_path: str) -> tuple[WordTokenizer, PieceTokenizer
     return first, PieceTokenizer(b_path)
 
 
+def _slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in parts:
+        for at in range(0, len(part), ROWS_AT_ONCE):
+            yield part.slice(at, ROWS_AT_ONCE)
+
+
 def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
                                     pa.array(values, pa.int32()))
@@ -135,7 +151,7 @@ def align_tokens(docs: DataFrame, a_tokenizer: str, b_tokenizer: str, id_col: st
     """
     def aligned(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = _tokenizers(a_tokenizer, b_tokenizer)
-        for part in parts:
+        for part in _slices(parts):
             texts, at = part.column(1), 0
             for (a_sizes, a), (_, _, starts, data) in zip(first.encode(texts), text_blocks(texts)):
                 rows = len(a_sizes)
@@ -197,12 +213,6 @@ def _row_links(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return keys >> 2 * _ID_BITS, keys & ((1 << 2 * _ID_BITS) - 1), times
 
 
-def _slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in parts:
-        for at in range(0, len(part), LINKED_ROWS):
-            yield part.slice(at, LINKED_ROWS)
-
-
 def linked_pairs(aligned: DataFrame) -> DataFrame:
     """``pair`` and ``times`` of each ``row``: the id pairs linked in a text and how often they are."""
     def listed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -117,7 +117,6 @@ class PieceTokenizer:
         return np.diff(np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(begin, starts)]), ids
 
 
-@functools.lru_cache(1)
 def _tokenizers(a_path: str, b_path: str) -> tuple[WordTokenizer, PieceTokenizer]:
     first = WordTokenizer(a_path)
     first.tokenizer.encode_special_tokens = True

@@ -18,7 +18,6 @@ from wardflow.llm.mixing import mixing_rates
 from wardflow.llm.near_duplicates import near_duplicates
 from wardflow.llm.pair_encoding import decode_ids, encode_texts
 from wardflow.llm.quality import score_quality
-from wardflow.llm.storage import saved
 from wardflow.llm.token_alignment import align_tokens, group_checksums, pair_counts, score_links
 from wardflow.llm.token_shards import read_token_shards, write_token_shards
 from wardflow.llm.url_rules import UrlRule, judge_urls, url_path
@@ -127,7 +126,7 @@ def encode_and_decode_documents(spark: SparkSession, data_dir: str) -> DataFrame
 def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups and links between the tokens of two tokenizers for every document, scored by corpus-wide counts."""
     aligned = align_tokens(table(spark, data_dir, "documents"), tokenizer_path(), tokenizer_path(PIECE_TOKENIZER_FILE))
-    scores = score_links(aligned, saved(pair_counts(aligned), "pair-counts"))
+    scores = score_links(aligned, pair_counts(aligned))
     sizes = [F.size(c).cast("bigint").alias(name) for c, name in (("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups"))]
     totals = [F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("n_best", "count_sum")]
     return (aligned.select("row", "doc_id", *sizes).join(group_checksums(aligned), "row").join(scores, "row", "left")

@@ -31,7 +31,7 @@ STRETCH = 64
 CLEARED_EVERY = 16
 _PAST, _DONE = 1 << 62, -1
 # Rows that are handled at once, and groups above so many links that are listed by distinct tokens.
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 512
 LARGE_GROUP = 1024
 # Id pairs are held in one number: the second id takes the low bits.
 _ID_BITS = 20
@@ -177,7 +177,7 @@ def align_tokens(docs: DataFrame, a_tokenizer: str, b_tokenizer: str, id_col: st
     rows = docs.select(F.col(id_col), F.when(text != "", F.concat(F.lit(" "), text)).alias("_text"))
     found = rows.mapInArrow(aligned, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, a array<int>, b array<int>, "
                                      "a_sizes array<int>, b_sizes array<int>")
-    return saved(found.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
+    return saved(found.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens", ROWS_AT_ONCE)
 
 
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -227,7 +227,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """``a_id``, ``b_id``, ``docs``, the number of texts that link them, and ``best``, whether no ``b_id`` has more.
 
     ``pair`` holds both ids in one number.  The table is at most as long as
-    one vocabulary times the other.
+    one vocabulary times the other; it is written.
     """
     def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(parts):
@@ -236,15 +236,16 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
     found = aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(counted, "pair bigint, docs bigint")
     a_id = F.shiftright("pair", _ID_BITS)
-    return (found.groupBy("pair").agg(F.sum("docs").alias("docs"))
-            .select("pair", a_id.alias("a_id"), F.col("pair").bitwiseAND((1 << _ID_BITS) - 1).alias("b_id"), "docs")
-            .withColumn("best", F.col("docs") == F.max("docs").over(Window.partitionBy("a_id"))))
+    counts = (found.groupBy("pair").agg(F.sum("docs").alias("docs"))
+              .select("pair", a_id.alias("a_id"), F.col("pair").bitwiseAND((1 << _ID_BITS) - 1).alias("b_id"), "docs")
+              .withColumn("best", F.col("docs") == F.max("docs").over(Window.partitionBy("a_id"))))
+    return saved(counts, "pair-counts", ROWS_AT_ONCE)
 
 
 def score_links(aligned: DataFrame, counts: DataFrame, most_pairs: int = BROADCAST_PAIRS) -> DataFrame:
     """For each ``row``: ``n_best``, its links to the best partner of their first token, and ``count_sum`` over all links.
 
-    ``counts`` is a written table like that of ``pair_counts``.  Links stay
+    ``counts`` is the table of ``pair_counts``.  Links stay
     where they are: the counts are broadcast in slices of bounded size, and
     the texts read once for each slice.
     """
@@ -255,8 +256,9 @@ def score_links(aligned: DataFrame, counts: DataFrame, most_pairs: int = BROADCA
         some = counts.select("pair", "docs", "best").filter(F.pmod(F.xxhash64("pair"), F.lit(slices)) == i)
         parts.append(links.join(F.broadcast(some), "pair"))
     joined = functools.reduce(DataFrame.union, parts)
-    return joined.groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
-                                     F.sum(F.col("times") * F.col("docs")).alias("count_sum"))
+    scores = joined.groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
+                                       F.sum(F.col("times") * F.col("docs")).alias("count_sum"))
+    return saved(scores, "link-scores", ROWS_AT_ONCE)
 
 
 def group_checksums(aligned: DataFrame) -> DataFrame:
@@ -287,5 +289,6 @@ def group_checksums(aligned: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(links.astype(np.int64)), pa.array(sums, pa.string())],
                                              names=["row", "n_links", "groups_sha256"])
 
-    return aligned.select("row", "a", "b", "a_sizes", "b_sizes").mapInArrow(
+    found = aligned.select("row", "a", "b", "a_sizes", "b_sizes").mapInArrow(
         written, "row bigint, n_links bigint, groups_sha256 string")
+    return saved(found, "group-checksums", ROWS_AT_ONCE)

@@ -64,7 +64,7 @@ def test_documents_match_all_pairs_of_tokens(spark, paths, monkeypatch):
     checksums = {r.row: r for r in ta.group_checksums(aligned).collect()}
     for most_pairs in (10**6, 50):
         scores = {r.row: r for r in ta.score_links(aligned, table, most_pairs).collect()}
-        found = [[r.doc_id, len(r.a), len(r.b), len(r.a_sizes), checksums[r.row].n_links, checksums[r.row].groups_sha256,
+        found = [[r.doc_id, r.n_a, r.n_b, r.n_groups, checksums[r.row].n_links, checksums[r.row].groups_sha256,
                   *((scores[r.row].n_best, scores[r.row].count_sum) if r.row in scores else (0, 0))]
                  for r in aligned.collect()]
         assert sorted(found) == sorted([i // 2, *row] for i, row in enumerate(want))

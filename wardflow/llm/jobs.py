@@ -127,7 +127,6 @@ def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups and links between the tokens of two tokenizers for every document, scored by corpus-wide counts."""
     aligned = align_tokens(table(spark, data_dir, "documents"), tokenizer_path(), tokenizer_path(PIECE_TOKENIZER_FILE))
     scores = score_links(aligned, pair_counts(aligned))
-    sizes = [F.size(c).cast("bigint").alias(name) for c, name in (("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups"))]
     totals = [F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("n_best", "count_sum")]
-    return (aligned.select("row", "doc_id", *sizes).join(group_checksums(aligned), "row").join(scores, "row", "left")
+    return (aligned.drop("a", "b").join(group_checksums(aligned), "row").join(scores, "row", "left")
             .select("doc_id", "n_a", "n_b", "n_groups", "n_links", *totals, "groups_sha256"))

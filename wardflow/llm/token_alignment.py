@@ -129,9 +129,23 @@ def _slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.slice(at, ROWS_AT_ONCE)
 
 
-def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
-                                    pa.array(values, pa.int32()))
+def _packed(sizes: np.ndarray, ids: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The ids of each row as 32-bit numbers: twice the id, and one more if a group ends with the token."""
+    codes = ids.astype("<u4") << 1
+    codes[cuts - 1] += 1
+    ends = pa.array(4 * np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, ends.buffers()[1], pa.py_buffer(codes)])
+
+
+def unpacked(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a packed column: tokens and groups in each row, all ids in a row, and all groups' sizes in a row."""
+    _, ends, data = tokens.buffers()
+    ends = np.frombuffer(ends, dtype=np.int32)[tokens.offset: tokens.offset + len(tokens) + 1]
+    codes = np.frombuffer(data, dtype=np.uint8)[ends[0]: ends[-1]].view("<u4") if data else np.zeros(0, dtype="<u4")
+    cuts = np.flatnonzero(codes & 1) + 1
+    ends = (ends - ends[0]) // 4
+    return (np.diff(ends), np.diff(np.searchsorted(cuts, ends, side="right")), (codes >> 1).astype(np.int64),
+            np.diff(cuts, prepend=0))
 
 
 def align_tokens(docs: DataFrame, a_tokenizer: str, b_tokenizer: str, id_col: str = "doc_id",
@@ -142,11 +156,11 @@ def align_tokens(docs: DataFrame, a_tokenizer: str, b_tokenizer: str, id_col: st
     SentencePiece model; every executor can read both.  Texts are encoded with
     a space before them, and special tokens in them are plain text.
 
-    Returns ``row``, a number of its own for every row; ``id_col``; ``a`` and
-    ``b``, the token ids; and ``a_sizes`` and ``b_sizes``, how many of them
-    each group holds.  Texts that are null or empty, or that either
-    tokenizer's tokens do not spell, have empty arrays.  The result is a
-    written table.
+    Returns ``row``, a number of its own for every row; ``id_col``; ``n_a``,
+    ``n_b`` and ``n_groups``, the tokens of both kinds and their groups; and
+    ``a`` and ``b``, the tokens themselves in the form that ``unpacked``
+    reads.  Texts that are null or empty, or that either tokenizer's tokens do
+    not spell, have none.  The result is a written table.
     """
     def aligned(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = _tokenizers(a_tokenizer, b_tokenizer)
@@ -168,30 +182,25 @@ def align_tokens(docs: DataFrame, a_tokenizer: str, b_tokenizer: str, id_col: st
                 cut_a, cut_b = common_ends(np.cumsum(a_bytes), np.cumsum(b_bytes), (ends - a_sizes)[a_sizes > 0])
                 groups = np.diff(np.searchsorted(cut_a, ends, side="right"), prepend=0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).slice(at, rows), _lists(a_sizes, a), _lists(b_sizes, b),
-                     _lists(groups, np.diff(cut_a, prepend=0)), _lists(groups, np.diff(cut_b, prepend=0))],
-                    names=[id_col, "a", "b", "a_sizes", "b_sizes"])
+                    [part.column(0).slice(at, rows), *(pa.array(n, pa.int64()) for n in (a_sizes, b_sizes, groups)),
+                     _packed(a_sizes, a, cut_a), _packed(b_sizes, b, cut_b)],
+                    names=[id_col, "n_a", "n_b", "n_groups", "a", "b"])
                 at += rows
 
     text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col), F.when(text != "", F.concat(F.lit(" "), text)).alias("_text"))
-    found = rows.mapInArrow(aligned, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, a array<int>, b array<int>, "
-                                     "a_sizes array<int>, b_sizes array<int>")
+    found = rows.mapInArrow(aligned, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, n_a bigint, n_b bigint, "
+                                     "n_groups bigint, a binary, b binary")
     return saved(found.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens", ROWS_AT_ONCE)
 
 
-def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Sizes of the lists and their values in a row."""
-    return np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy(zero_copy_only=False)
-
-
 def _row_links(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct id pairs linked in each row: row within ``part``, pair, and how often they are linked there."""
-    groups, a_sizes = _flat(part.column("a_sizes"))
-    b_sizes, a, b = (_flat(part.column(c))[1].astype(np.int64) for c in ("b_sizes", "a", "b"))
+    _, groups, a, a_sizes = unpacked(part.column("a"))
+    _, _, b, b_sizes = unpacked(part.column("b"))
     row = np.repeat(np.arange(len(groups)), groups)
     a_begin, b_begin = np.cumsum(a_sizes) - a_sizes, np.cumsum(b_sizes) - b_sizes
-    links = a_sizes.astype(np.int64) * b_sizes
+    links = a_sizes * b_sizes
     small = links <= LARGE_GROUP
     n = links[small]
     place = ranges(np.zeros(len(n), dtype=np.int64), n)
@@ -220,7 +229,7 @@ def linked_pairs(aligned: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(rows)), pa.array(pairs), pa.array(times)],
                                              names=["row", "pair", "times"])
 
-    return aligned.select("row", "a", "b", "a_sizes", "b_sizes").mapInArrow(listed, "row bigint, pair bigint, times bigint")
+    return aligned.select("row", "a", "b").mapInArrow(listed, "row bigint, pair bigint, times bigint")
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -234,7 +243,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
             pairs, docs = np.unique(_row_links(part)[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(docs)], names=["pair", "docs"])
 
-    found = aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(counted, "pair bigint, docs bigint")
+    found = aligned.select("a", "b").mapInArrow(counted, "pair bigint, docs bigint")
     a_id = F.shiftright("pair", _ID_BITS)
     counts = (found.groupBy("pair").agg(F.sum("docs").alias("docs"))
               .select("pair", a_id.alias("a_id"), F.col("pair").bitwiseAND((1 << _ID_BITS) - 1).alias("b_id"), "docs")
@@ -266,10 +275,8 @@ def group_checksums(aligned: DataFrame) -> DataFrame:
     def written(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: np.ndarray = np.zeros(0, dtype=object)
         for part in _slices(parts):
-            groups, a_sizes = _flat(part.column("a_sizes"))
-            b_sizes = _flat(part.column("b_sizes"))[1]
-            a_counts, a = _flat(part.column("a"))
-            b_counts, b = _flat(part.column("b"))
+            a_counts, groups, a, a_sizes = unpacked(part.column("a"))
+            b_counts, _, b, b_sizes = unpacked(part.column("b"))
             top = max(int(a.max(initial=0)), int(b.max(initial=0))) + 1
             if 3 * top > len(names):
                 names = np.array([f"{i}{mark}" for i in range(top) for mark in ",|;"], dtype=object)
@@ -277,8 +284,8 @@ def group_checksums(aligned: DataFrame) -> DataFrame:
             sizes = np.stack([a_sizes, b_sizes], axis=1).ravel()
             ends = np.cumsum(sizes)
             codes = np.empty(len(a) + len(b), dtype=np.int64)
-            codes[ranges((ends - sizes)[::2], a_sizes)] = a.astype(np.int64) * 3
-            codes[ranges((ends - sizes)[1::2], b_sizes)] = b.astype(np.int64) * 3
+            codes[ranges((ends - sizes)[::2], a_sizes)] = a * 3
+            codes[ranges((ends - sizes)[1::2], b_sizes)] = b * 3
             codes[ends[::2] - 1] += 1
             codes[ends[1::2] - 1] += 2
             words = names[codes].tolist()
@@ -289,6 +296,6 @@ def group_checksums(aligned: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(links.astype(np.int64)), pa.array(sums, pa.string())],
                                              names=["row", "n_links", "groups_sha256"])
 
-    found = aligned.select("row", "a", "b", "a_sizes", "b_sizes").mapInArrow(
+    found = aligned.select("row", "a", "b").mapInArrow(
         written, "row bigint, n_links bigint, groups_sha256 string")
     return saved(found, "group-checksums", ROWS_AT_ONCE)

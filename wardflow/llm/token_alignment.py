@@ -31,7 +31,7 @@ STRETCH = 64
 CLEARED_EVERY = 16
 _PAST, _DONE = 1 << 62, -1
 # Rows that are handled at once, and groups above so many links that are listed by distinct tokens.
-ROWS_AT_ONCE = 512
+ROWS_AT_ONCE = 128
 LARGE_GROUP = 1024
 # Id pairs are held in one number: the second id takes the low bits.
 _ID_BITS = 20

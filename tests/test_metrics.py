@@ -126,3 +126,17 @@ def test_decision_threshold_example(spark):
     got = {r["label"]: tuple(r)[2:] for r in mt.decision_thresholds(df).collect()}
     assert got["1"] == (2, 0.6, 2 / 3, 1.0, 0.8)
     assert got["401"] == (0, None, None, None, None)
+
+
+def test_auroc_of_many_groups_equals_pair_counting(spark):
+    rng = random.Random(4)
+    # Groups of one row up to a third of all, many ties, and a group without a name.
+    rows = [(g, rng.randint(0, 1), round(rng.random(), 1 if g == "c" else 3))
+            for g, n in (("a", 1), ("b", 7), ("c", 400), (None, 90), ("e", 900)) for _ in range(n)]
+    df = spark.createDataFrame(rows, "g string, y int, score double").repartition(5)
+    for r in mt.auroc_by_group(df, ["g"]).collect():
+        pos = [s for g, y, s in rows if g == r.g and y]
+        neg = [s for g, y, s in rows if g == r.g and not y]
+        wins = sum((p > n) + (p == n) / 2 for p in pos for n in neg)
+        assert (r.n_pos, r.n_neg) == (len(pos), len(neg))
+        assert r.auroc is None if not pos or not neg else math.isclose(r.auroc, wins / (len(pos) * len(neg)))

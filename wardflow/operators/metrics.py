@@ -6,9 +6,10 @@ the predicted one ``pred = 1``) or ``multilabel`` (one row per example and
 label).  Rows equal in ``(task, example_id, label)`` are copies and count once.
 
 Confusion counts are aggregated per (task, class), a table bounded by the
-label space, and every metric is derived from it.  Rank statistics (AUROC,
-Spearman) first collapse rows to distinct values, then compute exact
-cumulative counts with ``prefix_counts``: values are bucketed by quantile per
+label space, and every metric is derived from it.  AUROC sorts the scores of
+all groups at once (``auroc_by_group``).  Other rank statistics first collapse
+rows to distinct values, then compute exact cumulative counts with
+``prefix_counts``: values are bucketed by quantile per
 group, bucket totals give each bucket's offset, and the cumulative count
 inside a bucket is a window over that bucket only, so no step ranks a whole
 table in one task.
@@ -16,6 +17,7 @@ table in one task.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -211,17 +213,28 @@ def auroc_by_group(rows: DataFrame, group_cols: Sequence[str], score_col: str =
 
     ``positive`` marks positive rows (default ``y = 1``).  AUROC is null when
     a group lacks positives or negatives.
+
+    All groups are sorted together: their distinct scores are dealt to tasks by
+    range, so a large group spreads over many tasks and small ones share one.
+    Each task counts the negatives below each positive among its own scores;
+    what lower ranges of the group hold is carried over from one row for each
+    task and group.
     """
+    g = list(group_cols)
     positive = positive if positive is not None else (F.col("y") == 1)
-    flagged = rows.select(*group_cols, F.col(score_col).cast("double").alias("_s"),
-                          positive.cast("int").alias("pos"), (~positive).cast("int").alias("neg"))
-    pc = prefix_counts(flagged, group_cols, "_s", ["pos", "neg"])
-    contrib = F.col("pos").cast("double") * (F.col("below_neg").cast("double") + F.col("neg") / 2.0)
-    agg = pc.groupBy(*group_cols).agg(F.sum(contrib).alias("_num"), F.first("total_pos").alias("n_pos"),
-                                      F.first("total_neg").alias("n_neg"))
-    den = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
-    return agg.select(*group_cols, "n_pos", "n_neg",
-                      F.when(den > 0, F.col("_num") / den).alias("auroc"))
+    scores = (rows.select(*g, F.col(score_col).cast("double").alias("_s"), positive.cast("int").alias("_pos"))
+              .groupBy(*g, "_s").agg(F.sum("_pos").alias("_pos"), F.sum(1 - F.col("_pos")).alias("_neg")))
+    ranged = scores.repartitionByRange(*g, "_s").withColumn("_range", F.spark_partition_id())
+    below = Window.partitionBy(*g, "_range").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    won = F.col("_pos") * (F.coalesce(F.sum("_neg").over(below), F.lit(0)).cast("double") + F.col("_neg") / 2.0)
+    parts = (ranged.withColumn("_won", won).groupBy(*g, "_range")
+             .agg(*[F.sum(c).alias(c) for c in ("_won", "_pos", "_neg")]))
+    earlier = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.col("_pos").cast("double") * F.coalesce(F.sum("_neg").over(earlier), F.lit(0))
+    groups = parts.withColumn("_won", F.col("_won") + carried).groupBy(*g).agg(
+        F.sum("_won").alias("_won"), F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"))
+    pairs = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
+    return groups.select(*g, "n_pos", "n_neg", F.when(pairs > 0, F.col("_won") / pairs).alias("auroc"))
 
 
 def binary_auroc(predictions: DataFrame, task: str = "mp", task_kinds: dict[str, str] = TASK_KINDS) -> DataFrame:
@@ -259,35 +272,37 @@ def multiclass_auroc(predictions: DataFrame, task: str = "los",
                      task_kinds: dict[str, str] = TASK_KINDS) -> DataFrame:
     """One-vs-one AUROC over pairs of occurring true classes, plain and weighted by pair size."""
     prep = prepared(predictions, task_kinds).where(F.col("task") == task)
-    und = _ovo_pairs(prep)
-    w = (F.col("n_a") + F.col("n_b")).cast("double")
-    return und.agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("v").alias("macro"),
-                   (F.sum(F.col("v") * w) / F.sum(w)).alias("weighted"))
+    return _class_pairs(auroc_by_group(_one_vs_one(prep), ["task", "a", "b"])).agg(
+        F.count("auroc").alias("n_pairs"), F.avg("auroc").alias("macro"), _weighted_auroc().alias("weighted"))
+
+
+def _weighted_auroc() -> Column:
+    """Mean AUROC by ``weight`` over the rows that have one."""
+    return F.sum(F.col("auroc") * F.col("weight")) / F.sum(F.when(F.col("auroc").isNotNull(), F.col("weight")))
 
 
-def _ovo_pairs(prep: DataFrame) -> DataFrame:
-    """Per task and unordered pair of occurring true classes: the mean of both directed AUROCs.
+def _one_vs_one(prep: DataFrame) -> DataFrame:
+    """Scores of multi-class examples by directed class pair: ``(task, a, b, y, score)``.
 
-    Each score row of label ``j`` is emitted once per other occurring class
-    ``k`` (the class count bounds the fan-out) and kept when the example's
-    true class is ``j`` or ``k``; the class-pair table is bounded by the
-    square of the class count and is broadcast.
+    In the pair ``(a, b)``, examples of class ``a`` should get higher scores
+    for ``a`` than those of class ``b``.  An example's score for its own class
+    enters one pair for each other class, any other score one pair.  The class
+    lists, one row for each task, are joined.
     """
-    truth = (prep.groupBy("task", "example_id").agg(F.max(F.when(F.col("y") == 1, F.col("label"))).alias("t"))
-             .where(F.col("t").isNotNull()))
-    classes = truth.groupBy("task", "t").agg(F.count(F.lit(1)).alias("n_t"))
-    pairs = (classes.select("task", F.col("t").alias("j"))
-             .join(classes.select("task", F.col("t").alias("k")), "task")
-             .where(F.col("j") != F.col("k")))
-    scored = (prep.select("task", "example_id", F.col("label").alias("j"), "score")
-              .join(truth, ["task", "example_id"])
-              .join(F.broadcast(pairs), ["task", "j"])
-              .where((F.col("t") == F.col("j")) | (F.col("t") == F.col("k"))))
-    directed = auroc_by_group(scored, ["task", "j", "k"], positive=F.col("t") == F.col("j"))
-    return (directed.select("task", F.least("j", "k").alias("a"), F.greatest("j", "k").alias("b"), "auroc")
-            .groupBy("task", "a", "b").agg(F.avg("auroc").alias("v"))
-            .join(classes.select("task", F.col("t").alias("a"), F.col("n_t").alias("n_a")), ["task", "a"])
-            .join(classes.select("task", F.col("t").alias("b"), F.col("n_t").alias("n_b")), ["task", "b"]))
+    truth = F.max(F.when(F.col("y") == 1, F.col("label"))).over(Window.partitionBy("task", "example_id"))
+    classes = prep.where(F.col("y") == 1).groupBy("task").agg(F.collect_set("label").alias("_classes"))
+    own = F.col("label") == F.col("_true")
+    rivals = F.when(own, F.array_remove("_classes", F.col("label"))).otherwise(F.array("_true"))
+    return (prep.select("task", "example_id", "label", "score", "y").withColumn("_true", truth)
+            .where(F.col("_true").isNotNull()).join(F.broadcast(classes), "task")
+            .select("task", F.col("label").alias("a"), F.explode(rivals).alias("b"), own.cast("int").alias("y"), "score"))
+
+
+def _class_pairs(directed: DataFrame) -> DataFrame:
+    """Mean of both directions of each class pair, with the pair's examples as ``weight``."""
+    return (directed.groupBy("task", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.avg("auroc").alias("auroc"), F.max(F.when(F.col("auroc").isNotNull(), F.col("n_pos") + F.col("n_neg")))
+                 .alias("weight")))
 
 
 def mean_loss(predictions: DataFrame, task_kinds: dict[str, str] = TASK_KINDS) -> DataFrame:
@@ -399,44 +414,35 @@ def evaluate(predictions: DataFrame, task_kinds: dict[str, str] = TASK_KINDS) ->
     return evaluate_prepared(prepared(predictions, task_kinds))
 
 
+BUNDLE = ("acc", "f1_macro", "f1_micro", "mcc", "roc_auc", "f1_0", "f1_1", "roc_auc_weighted")
+
+
 def evaluate_prepared(prep: DataFrame) -> DataFrame:
-    """The bundle of ``evaluate`` from rows of ``prepared``; many metrics read them, so save them first."""
-    cc = confusion_counts(prep)
-    kinds = prep.select("task", "kind").distinct()
-    acc = _accuracy(prep).select("task", F.col("accuracy").alias("acc"))
-    f1 = _f1_from_counts(cc)
-    mcc = _mcc_from_counts(cc)
-    auc = _auroc_bundle(prep)
-    wide = kinds.join(acc, "task", "left").join(f1, "task", "left").join(mcc, "task", "left") \
-        .join(auc, "task", "left")
-    pairs = [("acc", F.col("acc")), ("f1_macro", F.col("f1_macro")), ("f1_micro", F.col("f1_micro")),
-             ("mcc", F.col("mcc")), ("roc_auc", F.col("roc_auc")),
-             ("f1_0", F.when(F.col("kind") == "binary", F.col("f1_0"))),
-             ("f1_1", F.when(F.col("kind") == "binary", F.col("f1_1"))),
-             ("roc_auc_weighted", F.when(F.col("kind") != "binary", F.col("roc_auc_weighted")))]
-    metric = F.explode(F.array(*[F.struct(F.lit(n).alias("metric"), v.cast("double").alias("value"))
-                                 for n, v in pairs]))
-    out = wide.select("task", "kind", metric.alias("m")).select("task", "kind", "m.metric", "m.value")
-    keep = (F.col("metric").isin("f1_0", "f1_1") & (F.col("kind") != "binary")) | \
-           ((F.col("metric") == "roc_auc_weighted") & (F.col("kind") == "binary"))
-    return out.where(~keep).drop("kind")
+    """The bundle of ``evaluate`` from rows of ``prepared``; several metrics read them, so save them first."""
+    counts = confusion_counts(prep)
+    tables = [_accuracy(prep).select("task", F.col("accuracy").alias("acc")), _f1_from_counts(counts),
+              _mcc_from_counts(counts), _auroc_bundle(prep), prep.select("task", "kind").distinct()]
+    found = functools.reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), tables)
+    # One row per task: every table has at most one value of a metric for it.
+    wide = found.groupBy("task").agg(*[F.max(c).alias(c) for c in ("kind", *BUNDLE)])
+    rows = F.explode(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in BUNDLE]))
+    binary = F.col("kind") == "binary"
+    return (wide.select("task", "kind", rows.alias("m")).select("task", "kind", "m.metric", "m.value")
+            .where(F.when(F.col("metric").isin("f1_0", "f1_1"), binary)
+                   .when(F.col("metric") == "roc_auc_weighted", ~binary).otherwise(True)).drop("kind"))
 
 
 def _auroc_bundle(prep: DataFrame) -> DataFrame:
-    """``(task, roc_auc, roc_auc_weighted)`` for every task, by its kind."""
-    binary = prep.where(F.col("kind") == "binary")
-    b = auroc_by_group(binary, ["task"]).select("task", F.col("auroc").alias("roc_auc"),
-                                                F.lit(None).cast("double").alias("roc_auc_weighted"))
-    ml = auroc_by_group(prep.where(F.col("kind") == "multilabel"), ["task", "label"])
-    m = ml.groupBy("task").agg(
-        F.avg("auroc").alias("roc_auc"),
-        (F.sum(F.col("auroc") * F.col("n_pos")) / F.sum(F.when(F.col("auroc").isNotNull(), F.col("n_pos"))))
-        .alias("roc_auc_weighted"))
-    mc = _ovo_pairs(prep.where(F.col("kind") == "multiclass"))
-    w = (F.col("n_a") + F.col("n_b")).cast("double")
-    mc = mc.groupBy("task").agg(F.avg("v").alias("roc_auc"),
-                                (F.sum(F.col("v") * w) / F.sum(w)).alias("roc_auc_weighted"))
-    return b.unionByName(m).unionByName(mc)
+    """``(task, roc_auc, roc_auc_weighted)`` for every task by its kind, from one sort of all scores."""
+    kind, none = F.col("kind"), F.lit("")
+    label = F.when(kind == "multilabel", F.col("label")).otherwise(none)
+    rows = (prep.where(kind != "multiclass").select("task", "kind", label.alias("a"), none.alias("b"), "y", "score")
+            .unionByName(_one_vs_one(prep.where(kind == "multiclass")).withColumn("kind", F.lit("multiclass"))))
+    found = auroc_by_group(rows, ["task", "kind", "a", "b"])
+    pairs = _class_pairs(found.where(kind == "multiclass"))
+    single = found.where(kind != "multiclass").select("task", "a", "b", "auroc", F.col("n_pos").alias("weight"))
+    return single.unionByName(pairs).groupBy("task").agg(F.avg("auroc").alias("roc_auc"),
+                                                         _weighted_auroc().alias("roc_auc_weighted"))
 
 
 # DuckDB statements of the metrics over a ``predictions`` view, by brute force

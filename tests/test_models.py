@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import metrics as mt
 from wardflow.operators import models as md
+from wardflow.operators.label_factors import train_label_factors
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,7 @@ def test_classifier_held_out_auroc(spark, rows, tmp_path):
 
 
 def test_multilabel_held_out_auroc(spark, rows):
-    preds = md.train_multilabel(rows)
+    preds = train_label_factors(rows)
     assert preds.select("label").distinct().count() == 4
     per = mt.multilabel_auroc_per_label(preds.select(F.lit("dia").alias("task"), F.col("id").alias("example_id"),
                                                      "label", "y", "score", "pred")).collect()

@@ -750,11 +750,11 @@ def train_classifier(spark: SparkSession, data_dir: str, task: str = "mortality_
 
 
 def train_multilabel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test predictions of the per-label naive Bayes model of the diagnosis task; the model is saved."""
-    from wardflow.operators import models as md
+    """Test predictions for every label of the diagnosis task, from saved factors of labels and terms."""
+    from wardflow.operators.label_factors import train_label_factors
     rows = _materialize(spark, code_group_rows(spark, data_dir, "diagnosis"), "diagnosis_rows")
     out = new_output_dir(spark, "multilabel")
-    return _materialize(spark, md.train_multilabel(rows, model_path=out + "/model"), "multilabel_predictions")
+    return _materialize(spark, train_label_factors(rows, model_path=out + "/model"), "multilabel_predictions")
 
 
 def train_pair_matcher(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,13 @@
 
 * ``train_classifier``: a hashed TF-IDF logistic regression with balanced
   class weights, the regularization picked on validation AUROC.
-* ``train_multilabel``: one independent naive Bayes probability per label,
-  fitted for all labels at once from ``(label, term)`` counts with joins and
-  aggregates (no loop over labels).
 * ``train_pair_matcher``: logistic regression on word-overlap features of
   an admission chunk and a discharge chunk.
 * ``tune_classifier``: a seeded random search over settings, with and
   without class balancing, scored by exact validation AUROC.
 
+Multi-label scores are in ``label_factors``.
+
 Predictions come out in the long form the metrics read:
 ``(id, label, y, score, pred)``.
 """
@@ -31,8 +30,6 @@ from wardflow.operators import samples as sm
 
 WORD = r"(?U)[\p{L}\p{N}]+"
 NUM_FEATURES = 1 << 16
-# Labels that meet the test examples under one join key, about.
-LABELS_PER_BLOCK = 1000
 
 
 def balanced_weights(rows: DataFrame, label_col: str) -> DataFrame:
@@ -172,74 +169,6 @@ def tune_classifier(rows: DataFrame, label_col: str, n_settings: int = 20, seed:
         "trial int, setting string, balanced boolean, val_auroc double, best boolean")
 
 
-# --- multi-label naive Bayes ----------------------------------------------------------
-
-def _doc_terms(rows: DataFrame) -> DataFrame:
-    """Distinct lower-cased word terms per example: ``(id, term)``."""
-    words = F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0),
-                                         lambda w: F.lower(w)))
-    return rows.select("id", F.explode(words).alias("term"))
-
-
-def train_multilabel(rows: DataFrame, labels_col: str = "short_codes", alpha: float = 1.0,
-                     model_path: str | None = None) -> DataFrame:
-    """Per test example and label of the train vocabulary: an independent Bernoulli naive Bayes probability.
-
-    For label ``L`` the log odds of a document ``d`` are
-    ``log n_L/n_notL + mean over terms t of d (log p(t|L) - log p(t|notL))``
-    over present terms, with add-alpha smoothing; the mean (not the sum)
-    keeps long documents from drowning every rare label.  Counts ``(label, term)`` come from one join of document terms
-    with document labels; scoring joins test terms with the label-term table
-    and adds each label's base value for the terms it never saw.  Every test
-    example meets the label vocabulary in blocks of labels, so the vocabulary
-    may have any size and never reaches the driver.
-    """
-    train = rows.where(F.col("split") == "train").dropDuplicates(["id"])
-    test = rows.where(F.col("split") == "test").dropDuplicates(["id"])
-    doc_labels = train.select("id", F.explode(F.array_distinct(F.split(labels_col, ","))).alias("label")) \
-        .where(F.col("label") != "")
-    n_docs = train.count()
-    label_docs = doc_labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_l"))
-    blocks = label_docs.count() // LABELS_PER_BLOCK + 1
-    terms = _doc_terms(train)
-    term_docs = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
-    joint = terms.join(doc_labels, "id").groupBy("label", "term").agg(F.count(F.lit(1)).alias("n_lt"))
-    a = F.lit(alpha)
-    # Per (label, term) seen together: log p(t|L) - log p(t|notL) minus the same for an unseen pair.
-    model = (joint.join(label_docs, "label").join(term_docs, "term")
-             .select("label", "term",
-                     (F.log((F.col("n_lt") + a) / (F.col("n_l") + 2 * a))
-                      - F.log((F.col("n_t") - F.col("n_lt") + a) / (F.lit(n_docs) - F.col("n_l") + 2 * a))
-                      - F.log(a / (F.col("n_l") + 2 * a))
-                      + F.log((F.col("n_t") + a) / (F.lit(n_docs) - F.col("n_l") + 2 * a))).alias("w")))
-    if model_path is not None:
-        model.write.mode("errorifexists").parquet(model_path + "/label_terms")
-        label_docs.write.mode("errorifexists").parquet(model_path + "/labels")
-    # Base log odds of a label for a document: the prior plus every present
-    # term scored as never seen with the label.  Summed over the terms this is
-    # |d| (log a - log(n_l + 2a) + log(N - n_l + 2a)) - sum_t log(n_t + a),
-    # so each document needs only its term count and one sum.
-    per_doc_t = _doc_terms(test).join(term_docs, "term", "left").fillna(0, ["n_t"]).select("id", "term", "n_t")
-    doc_sums = per_doc_t.groupBy("id").agg(F.count(F.lit(1)).alias("n_terms"),
-                                           F.sum(F.log(F.col("n_t") + a)).alias("s_terms"))
-    in_block = label_docs.withColumn("block", F.pmod(F.xxhash64("label"), F.lit(blocks)).cast("int"))
-    grid = (test.select("id", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-            .join(in_block, "block").drop("block"))
-    n_terms = F.coalesce(F.col("n_terms"), F.lit(0)).cast("double")
-    base = grid.join(doc_sums, "id", "left").select(
-        "id", "label", F.greatest(n_terms, F.lit(1.0)).alias("n_terms"),
-        F.log((F.col("n_l") + a) / (F.lit(n_docs) - F.col("n_l") + a)).alias("prior"),
-        (n_terms * (F.log(a) - F.log(F.col("n_l") + 2 * a) + F.log(F.lit(n_docs) - F.col("n_l") + 2 * a))
-         - F.coalesce(F.col("s_terms"), F.lit(0.0))).alias("base"))
-    seen = per_doc_t.join(model, "term").groupBy("id", "label").agg(F.sum("w").alias("seen"))
-    truth = test.select("id", F.split(labels_col, ",").alias("_codes"))
-    scored = (base.join(seen, ["id", "label"], "left").join(truth, "id")
-              .select("id", "label", F.array_contains("_codes", F.col("label")).cast("int").alias("y"),
-                      (F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("prior") + (F.col("base") + F.coalesce(
-                          "seen", F.lit(0.0))) / F.col("n_terms"))))).alias("score")))
-    return scored.select("id", "label", "y", "score", (F.col("score") >= 0.5).cast("int").alias("pred"))
-
-
 # --- pair matcher -----------------------------------------------------------------------
 
 def overlap_features(samples: DataFrame) -> DataFrame:

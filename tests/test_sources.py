@@ -85,3 +85,25 @@ def test_task_splits_round_trip(spark, scratch):
                            T.StructField("flag", T.IntegerType())])
     back = tf.read_task_splits(spark, scratch + "/t", schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
+
+
+def test_replaced_task_splits_are_whole_versions(spark, scratch):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from wardflow.sources import task_files as tf
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
+    root = scratch + "/dataset"
+    first = spark.createDataFrame([(1, "old", "train"), (2, "old", "test")], "id long, text string, split string")
+    tf.replace_task_splits(first, root, ["id", "text"])
+    reader = tf.read_current_task_splits(spark, root, schema)
+    tf.replace_task_splits(first.where("id = 1").withColumn("text", F.lit("new")), root, ["id", "text"])
+    assert [tuple(r) for r in tf.read_current_task_splits(spark, root, schema).collect()] == [(1, "new", "train")]
+    # Who opened the earlier version still reads all of it.
+    assert sorted(r.text for r in reader.collect()) == ["old", "old"]
+    # A run that fails changes nothing.
+    broken = first.withColumn("text", F.when(F.col("id") == 2, F.raise_error(F.lit("broken"))).otherwise("x"))
+    with pytest.raises(PySparkException):
+        tf.replace_task_splits(broken, root, ["id", "text"])
+    assert [r.text for r in tf.read_current_task_splits(spark, root, schema).collect()] == ["new"]

@@ -18,7 +18,7 @@ from wardflow.operators import metrics as mt
 from wardflow.operators import sections as sc
 from wardflow.operators import splits as sp
 from wardflow.plans import tasks as tk
-from wardflow.session import new_output_dir
+from wardflow.session import new_output_dir, work_root
 from wardflow.sources import task_files as tf
 from wardflow.sources.tables import Tables
 
@@ -126,7 +126,10 @@ def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_task_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_and_read(spark, mortality_rows(spark, data_dir), "mortality_splits", MORTALITY_SCHEMA)
+    """Mortality dataset under a fixed path, where each run replaces the one before in one step."""
+    root = f"{work_root(spark)}/mortality_splits"
+    tf.replace_task_splits(mortality_rows(spark, data_dir), root, [f.name for f in MORTALITY_SCHEMA.fields])
+    return tf.read_current_task_splits(spark, root, MORTALITY_SCHEMA)
 
 
 def length_of_stay_rows(spark: SparkSession, data_dir: str) -> DataFrame:

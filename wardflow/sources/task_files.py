@@ -2,13 +2,16 @@
 
 CSV is the exchange format of the training side.  Writes are lossless: every
 field quoted, inner quotes doubled, no white-space trimming, newlines kept
-inside quoted fields.  Each run writes a folder of its own and Spark's commit
-protocol publishes it complete (``_SUCCESS``) or not at all, so a rerun never
-leaves a half-overwritten dataset behind.
+inside quoted fields.  ``write_task_splits`` writes one folder that must be new.
+``replace_task_splits`` keeps a dataset under a fixed path across runs: each run
+writes a version of its own and then publishes it in one step, so readers see
+the previous dataset or the new one, never a mix.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +68,29 @@ def read_task_splits(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.options(**CSV_READ_OPTIONS).schema(full).csv(path)
 
 
+def replace_task_splits(rows: DataFrame, root: str, columns: Sequence[str], seed: int = DEFAULT_SEED,
+                        key: str = "id") -> str:
+    """Make ``rows`` the current version of the dataset under ``root``; returns the version's folder.
+
+    Versions are named by the time of writing.  A version counts once its name
+    stands under ``root/published``, which one committed file adds; a run that
+    fails before that changes nothing for readers, and of several runs the one
+    that started last counts.  Earlier versions stay until their owner deletes
+    them, so whoever still reads one is not disturbed.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = write_task_splits(rows, f"{root}/versions/{version}", columns, seed, key)
+    name = rows.sparkSession.range(1).select(F.lit(version).alias("value"))
+    name.coalesce(1).write.mode("append").text(f"{root}/published")
+    return path
+
+
+def read_current_task_splits(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Read the version of the dataset under ``root`` that was published last."""
+    version = spark.read.text(f"{root}/published").agg(F.max("value")).first()[0]
+    return read_task_splits(spark, f"{root}/versions/{version}", schema)
+
+
 def vocabulary_line(labels: DataFrame, label_col: str, order_col: str) -> DataFrame:
     """One row whose ``line`` joins the labels by single spaces in ``order_col`` order.
 

@@ -140,3 +140,47 @@ def test_auroc_of_many_groups_equals_pair_counting(spark):
         wins = sum((p > n) + (p == n) / 2 for p in pos for n in neg)
         assert (r.n_pos, r.n_neg) == (len(pos), len(neg))
         assert r.auroc is None if not pos or not neg else math.isclose(r.auroc, wins / (len(pos) * len(neg)))
+
+
+def test_classification_report_by_hand(spark):
+    # True classes 0 0 1 1 2, predicted 0 1 1 1 0.
+    examples = [(0, 0), (0, 1), (1, 1), (1, 1), (2, 0)]
+    rows = [("los", i, str(c), int(c == t), 0.5, int(c == p)) for i, (t, p) in enumerate(examples) for c in range(3)]
+    df = spark.createDataFrame(rows + rows[:3], "task string, example_id long, label string, y int, score double, pred int")
+    report = {r["class"]: tuple(round(r[c], 4) for c in ("precision", "recall", "f1", "support"))
+              for r in mt.classification_report(df).collect()}
+    assert report == {"0": (0.5, 0.5, 0.5, 2), "1": (0.6667, 1.0, 0.8, 2), "2": (0.0, 0.0, 0.0, 1),
+                      "micro avg": (0.6, 0.6, 0.6, 5), "macro avg": (0.3889, 0.5, 0.4333, 5),
+                      "weighted avg": (0.4667, 0.6, 0.52, 5)}
+
+
+def test_regression_metrics_by_hand(spark):
+    scores = [(0.1, 0), (0.4, 1), (0.4, 0), (0.9, 1)]
+    rows = [("mp", i, "1", y, s, 0) for i, (s, y) in enumerate(scores)]
+    df = spark.createDataFrame(rows, "task string, example_id long, label string, y int, score double, pred int")
+    r = mt.regression_metrics(df).first()
+    assert (r["n"], round(r["mse"], 6), round(r["r2"], 6)) == (4, 0.135, 0.46)
+    # Deviations of the scores -0.35 -0.05 -0.05 0.45, of their mid-ranks -1.5 0 0 1.5, of the labels +-0.5.
+    assert math.isclose(r["pearson"], 0.4 / math.sqrt(0.33))
+    assert math.isclose(r["spearman"], 1.5 / math.sqrt(4.5))
+
+
+def test_class_probabilities_by_hand(spark):
+    rows = [("los", 1, str(c), 0, s, 0) for c, s in enumerate((0.0, math.log(2), math.log(5)))] + [
+        ("mp", 1, "1", 0, math.log(3), 0), ("mp", 2, "1", 0, -800.0, 0), ("dia", 1, "401", 0, 1.0, 0)]
+    df = spark.createDataFrame(rows, "task string, example_id long, label string, y int, score double, pred int")
+    found = {(r["task"], r["example_id"]): [round(p, 9) for p in r["probs"]] for r in mt.class_probabilities(df).collect()}
+    assert found == {("los", 1): [0.125, 0.25, 0.625], ("mp", 1): [0.75], ("mp", 2): [0.0]}
+
+
+def test_label_subsets_by_hand(spark):
+    cells = [("401", 1, 1, 0.9), ("401", 0, 0, 0.2), ("V45", 1, 1, 0.9), ("V458", 0, 1, 0.8), ("V458", 1, 0, 0.3),
+             ("4019", 1, 0, 0.1)]
+    rows = [("dia", i, label, y, s, p) for i, (label, y, p, s) in enumerate(cells)]
+    df = spark.createDataFrame(rows, "task string, example_id long, label string, y int, score double, pred int")
+    found = {(r["subset"], r["metric"]): r["value"] for r in mt.label_subset_metrics(df).collect()}
+    # Three-digit codes are 401 and V458; the only risk factor here is 401.
+    assert found == {("three_digit", "acc"): 0.5, ("three_digit", "f1_macro"): 0.5, ("three_digit", "f1_micro"): 0.5,
+                     ("three_digit", "roc_auc"): 0.5, ("three_digit", "roc_auc_weighted"): 0.5,
+                     ("risk_factor", "acc"): 1.0, ("risk_factor", "f1_macro"): 1.0, ("risk_factor", "f1_micro"): 1.0,
+                     ("risk_factor", "roc_auc"): 1.0, ("risk_factor", "roc_auc_weighted"): 1.0}

@@ -74,3 +74,31 @@ def test_declared_encoding_does_not_change_the_text(spark):
     text = '<?xml version="1.0" encoding="ISO-8859-1"?><Root><TEXT>café</TEXT><TAGS/></Root>'
     df = spark.createDataFrame([("s1", "1-1.xml", text)], "set_name string, file_name string, content string")
     assert rc.parse_records(df).first()["note"] == "café"
+
+
+def test_span_notes_and_pairs(spark):
+    rows = [("101-01.txt", 40, "present illness", "cough"), ("101-01.txt", 2, "chief complaint", "fever"),
+            ("101-01.txt", 90, "plan", "rest"), ("101-01.txt", 60, "weather", "rain"),
+            ("102-01.txt", 5, "allergies", "none"), ("102-01.txt", 9, "plan", "walk"),
+            ("103-01.txt", 5, "chief complaint", "pain")]
+    sections = spark.createDataFrame([("s1", *r) for r in rows],
+                                     "set_name string, file_name string, span_start int, new_heading string, body string")
+    admission, required = ["chief complaint", "present illness", "allergies"], ["CHIEF COMPLAINT", "PRESENT ILLNESS"]
+    notes = rc.span_admission_notes(sections, admission, required).collect()
+    # The second record has none of the required sections.
+    assert sorted(tuple(r) for r in notes) == [
+        ("s1", "101-01", "101", "CHIEF COMPLAINT: fever\n\nPRESENT ILLNESS: cough"), ("s1", "103-01", "103", "CHIEF COMPLAINT: pain")]
+    pairs = rc.span_pairs(sections, admission, ["plan"], required).collect()
+    assert [tuple(r) for r in pairs] == [
+        ("s1", "101-01", "101", "CHIEF COMPLAINT: fever\n\nPRESENT ILLNESS: cough", "PLAN: rest")]
+
+
+def test_risk_factor_task(spark):
+    rows = [("101-01.xml", 2, "chief complaint", "b"), ("101-01.xml", 1, "chief complaint", "a"),
+            ("101-01.xml", 1, "chief complaint", "a"), ("101-01.xml", None, "allergies", "z"),
+            ("101-01.xml", 3, "allergies", None), ("101-01.xml", 0, "hospital course", "no"),
+            ("102-01.xml", 1, "chief complaint", "unread file")]
+    sentences = spark.createDataFrame([("s1", *r) for r in rows], SCHEMAS["sentence_labels"])
+    found = rc.risk_factor_task(sentences, rc.read_xml_records(records(spark))).collect()
+    # Medication and tags without a known time do not count; the second file cannot be parsed.
+    assert [r.asDict() for r in found] == [{"set_name": "s1", "patient_id": "101-01", "text": "a b z", "labels": "401,414"}]

@@ -99,3 +99,11 @@ def test_encoding_lengths(spark):
         assert r["label"] == 0
     samples = sm.pretraining_samples(p, max_seq_len=64).collect()
     assert Counter(r["label"] for r in samples)[0] == Counter(r["label"] for r in samples)[1]
+
+
+def test_sequence_stats_by_hand(spark):
+    # Lengths 3 + 2 + 3, 1 + 0 + 3 and 2 + 2 + 3 tokens; a full stop is a token of its own.
+    rows = [("a b.", "c d", "train"), ("été", "", "train"), ("x-", "1 2", "val")]
+    df = spark.createDataFrame(rows, "text_admission string, text_discharge string, split string")
+    found = sorted(tuple(r) for r in sm.sequence_stats(df, max_seq_len=7).collect())
+    assert found == [("train", 2, 8, 5.5, 0.5), ("val", 1, 7, 7.0, 1.0)]

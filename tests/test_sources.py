@@ -107,3 +107,11 @@ def test_replaced_task_splits_are_whole_versions(spark, scratch):
     with pytest.raises(PySparkException):
         tf.replace_task_splits(broken, root, ["id", "text"])
     assert [r.text for r in tf.read_current_task_splits(spark, root, schema).collect()] == ["new"]
+
+
+def test_vocabulary_is_one_line_in_order(spark, scratch):
+    from wardflow.sources import task_files as tf
+    labels = spark.createDataFrame([("b", 10), ("a", 9), ("V45", 1)], "code string, place int").repartition(3)
+    tf.write_vocabulary(tf.vocabulary_line(labels, "code", "place"), scratch + "/vocabulary")
+    assert [r.value for r in spark.read.text(scratch + "/vocabulary").collect()] == ["V45 a b"]
+    assert tf.vocabulary_line(labels.limit(0), "code", "place").first()[0] == ""

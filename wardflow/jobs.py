@@ -525,8 +525,10 @@ def span_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     from wardflow.operators import records as rc
     pairs = rc.span_pairs(_heading_sections(spark, data_dir))
     split = sp.split_by_patient(pairs, patient_col="patient", group_cols=["set_name"])
-    return _materialize(spark, split.select("set_name", "id", "patient", "admission", "discharge", "split"),
-                        "span_pairs")
+    columns = ["set_name", "id", "patient", "admission", "discharge"]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    out = tf.write_task_splits(split, new_output_dir(spark, "span_pairs"), columns)
+    return tf.read_task_splits(spark, out, schema)
 
 
 def split_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -666,10 +668,11 @@ def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     from wardflow.operators import audits as au
     t = Tables(spark, data_dir)
     step1 = ch.exclude_newborns(t.notes, t.admissions)
-    step2 = ch.discharge_summaries(step1)
+    # Later steps start from saved rows, so that each step is computed once.
+    step2 = _materialize(spark, ch.discharge_summaries(step1), "funnel_summaries")
     step3 = ch.dedupe_latest_text(step2)
     step4 = ch.merge_addenda(step3)
-    step5 = ch.build_cohort(t.notes, t.admissions)
+    step5 = _materialize(spark, ch.build_cohort(t.notes, t.admissions), "funnel_cohort")
     step6 = sc.admission_note(step5)
     step7 = mortality_rows(spark, data_dir).withColumnRenamed("id", "hadm_id")
     steps = [(1, "exclude_newborns", step1), (2, "discharge_summaries", step2), (3, "dedupe_latest_text", step3),

@@ -52,3 +52,13 @@ def test_approximate_profiles_within_bounds(spark, sf001):
             upto = sum(1 for x in ls if x <= v)
             target = frac * len(ls)
             assert below - 0.01 * len(ls) - 1 <= target <= upto + 0.01 * len(ls) + 1
+
+
+def test_funnel_step_and_label_shares_by_hand(spark):
+    rows = spark.createDataFrame([(1, "train", "401,250,401"), (2, "train", "401"), (3, "val", "250"), (3, "val", None)],
+                                 "id long, split string, codes string")
+    assert tuple(au.count_step(2, "kept", rows, "id").first()) == (2, "kept", 4, 3)
+    # A code twice in one example counts once; examples without codes still count in the total.
+    found = sorted(tuple(r) for r in au.label_distribution(rows, "codes_task", "codes", multi=True).collect())
+    assert found == [("codes_task", "train", "250", 1, 0.5), ("codes_task", "train", "401", 2, 1.0),
+                     ("codes_task", "val", "250", 1, 0.5)]

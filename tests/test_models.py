@@ -49,3 +49,12 @@ def test_search_marks_one_best(spark, rows, tmp_path):
     assert len(res) == 3 and sum(r["best"] for r in res) == 1
     best = max(res, key=lambda r: (r["val_auroc"], -r["trial"]))
     assert best["best"]
+
+
+def test_multilabel_without_words_or_labels(spark):
+    rows = spark.createDataFrame([(1, "a b", "401", "train"), (2, None, None, "test"), (3, "b", "401", "test")],
+                                 "id long, text string, short_codes string, split string")
+    # With one training text every label has the same odds, whatever the text.
+    found = sorted(tuple(r) for r in train_label_factors(rows).collect())
+    assert found == [(2, "401", 0, 0.75, 1), (3, "401", 1, 0.75, 1)]
+    assert train_label_factors(rows.where("split = 'test'")).count() == 0

@@ -70,13 +70,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     Only texts enter as inputs.  If more than ``max_rows`` documents have a
     label of 0 or 1, those with the smallest hash of their id are taken, so
     the sample that reaches the driver is bounded and reproducible.
-    Null labels and labels of unknown documents are left out.
+    Null labels and labels of unknown documents are left out.  A document
+    labelled several times has its most frequent label, 0 if both are equally
+    frequent.
     """
     sample = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_y"))
-              .where("_id is not null and _y in (0, 1)").dropDuplicates(["_id"])
+              .where("_id is not null and _y in (0, 1)").groupBy("_id").agg(F.mode("_y", True).alias("_y"))
               .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
-    rows = (docs.join(F.broadcast(sample), docs[id_col] == sample["_id"])
-            .select(F.col(text_col).alias("text"), "_y").mapInArrow(_statistics, "x array<double>, y double")
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+    rows = (texts.join(F.broadcast(sample), "_id").select("text", "_y").mapInArrow(_statistics, "x array<double>, y double")
             .toArrow())
     x = np.array(rows.column("x").to_pylist(), dtype=float).reshape(-1, len(FEATURES))
     y = rows.column("y").to_numpy().astype(float)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.components import connected_components
 from wardflow.llm.decontamination import MASKS, PASSAGE_WORDS, benchmark_passages, without_benchmark
+from wardflow.llm.jobs import domain_labels
 from wardflow.llm.line_runs import delete_repeated_runs
-from wardflow.llm.mixing import drawn, mixing_rates
+from wardflow.llm.mixing import domain_posteriors, drawn, mixing_rates
 from wardflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 from wardflow.llm.quality import accepted, score_quality
 from wardflow.llm.shingles import shingle_sets
@@ -160,6 +161,36 @@ def test_mixing_reaches_targets(spark, judged):
     assert mixing_rates(docs.limit(0), labelled, weights).count() == 0
 
 
+def test_domains_of_documents_outside_the_training_labels(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    labelled = domain_labels(labels).dropDuplicates(["doc_id"])
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    domains = ["clean", "junk", "toxic"]
+    found = domain_posteriors(docs, labelled.where(~held_out), domains).withColumnRenamed("id", "doc_id")
+    own = F.get("posterior", F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).cast("int") - 1)
+    shares = (found.join(labelled.where(held_out), "doc_id").groupBy("domain")
+              .agg(F.sum(own * F.col("n_words")) / F.sum("n_words")).collect())
+    shares = dict(tuple(r) for r in shares)
+    assert shares["clean"] > 0.97 and shares["junk"] > 0.9 and shares["toxic"] > 0.88, shares
+
+
+def test_disagreeing_labels_and_clashing_columns(spark, judged):
+    docs, labels = judged
+    flipped = labels.where("quality is not null").withColumn("quality", 1 - F.col("quality"))
+    both = labels.unionByName(flipped).unionByName(labels.where("doc_id % 2 = 0"))
+    named = docs.withColumns({"_y": F.lit(1), "_id": F.lit(2), "_copy": F.lit(3), "id": F.lit(4), "copies": F.lit(5)})
+    scores = [{r["doc_id"]: r["score"] for r in score_quality(named, rows).collect()}
+              for rows in (both.orderBy("quality"), both.orderBy(F.desc("quality")))]
+    assert scores[0] == scores[1]
+    domain = F.when(F.col("quality") == 1, "clean").otherwise("junk")
+    posteriors = [{r["id"]: r["posterior"] for r in domain_posteriors(
+        named, rows.select("doc_id", domain.alias("domain")), ["clean", "junk"]).collect()}
+        for rows in (both.orderBy("quality"), both.orderBy(F.desc("quality")))]
+    assert all(np.allclose(p, posteriors[1][i], atol=1e-6) for i, p in posteriors[0].items())
+    twice = drawn(named, named.select("doc_id", F.lit(2.0).alias("rate")))
+    assert twice.columns == named.columns and twice.count() == 2 * named.count()
+
+
 def test_repeated_runs_are_deleted_once(spark):
     rng = random.Random(4)
     run = [" ".join(prose(rng, 20)) for _ in range(4)]

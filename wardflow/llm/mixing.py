@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,26 +21,37 @@ from wardflow.llm.storage import saved
 
 # Labelled documents the classifier is fitted on, at most.
 TRAINING_ROWS = 20_000
-TERMS = 1 << 14
+# Words the classifier may learn from: those in at least so many labelled documents, at most so many,
+# whose link with the domains is no chance find (probability of any false one).
+LEAST_DOCUMENTS = 4
+MOST_WORDS = 1 << 16
+CHANCE = 0.05
 MAX_STEPS = 60
 # Rates are written after so many steps, which keeps their expression short.
 STEPS_PER_TABLE = 6
 TOLERANCE = 1e-3
 
 # Characters whose share of a text the classifier reads.
-SYMBOLS = {"_hashes": "#", "_bars": "|", "_shouts": "!", "_ands": "&"}
+SYMBOLS = "#|!&*$%"
 
 
-def _inputs(text: Column) -> list[Column]:
-    """Words and shares of some characters."""
-    text = F.coalesce(text, F.lit(""))
-    size = F.greatest(F.octet_length(text), F.lit(1))
+def _terms(texts: DataFrame, *kept: str) -> DataFrame:
+    """``kept`` columns with ``_words`` (in lower case) and ``_marks`` of each ``text``.
 
-    def share(character: str) -> Column:
-        return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character), F.lit("")))) / size
-
-    words = F.filter(F.split(text, r"[\s.,;:]+"), lambda w: w != "")
-    return [words.alias("_words"), *[share(c).alias(name) for name, c in SYMBOLS.items()]]
+    Marks stand for the characters of ``SYMBOLS`` that make up over 1% of the
+    text, and for words of which over 10% repeat the word before them.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    size = F.octet_length(text)
+    marks = [F.when((size - F.octet_length(F.replace(text, F.lit(c), F.lit("")))) * 100 > size, F.lit(c))
+             for c in SYMBOLS]
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    cut = texts.select(*kept, words.alias("_words"), F.array_compact(F.array(*marks)).alias("_marks"))
+    count = F.size("_words")
+    same = F.zip_with("_words", F.slice("_words", F.lit(2), count), lambda a, b: a.eqNullSafe(b))
+    repeats = F.size(F.filter(same, lambda x: x)) * 10 > count
+    return cut.select(*kept, "_words", F.when(repeats, F.array_append("_marks", F.lit("(repeats)")))
+                      .otherwise(F.col("_marks")).alias("_marks"))
 
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col: str = "doc_id",
@@ -48,34 +59,44 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     """``id``, ``n_words`` and ``posterior`` (one probability per entry of ``domains``) of every document.
 
     ``labelled`` holds ids and a domain name; null or unknown names are left
-    out.  Of more than ``max_rows`` labelled documents, those with the
-    smallest hash of their id are used.  Without any label, every domain is
-    equally likely.  A null text counts as empty.
+    out.  A document labelled several times has its most frequent domain, of
+    equally frequent ones the first in ``domains``.  Of more than ``max_rows``
+    labelled documents, those with the smallest hash of their id are used.
+    Without any label, every domain is equally likely.  A null text counts as
+    empty.
+
+    The classifier reads only words that are linked with a domain across many
+    documents.  Given all words, it would know its training rows by their rare
+    words and miss the domains of others.
     """
     index = F.array_position(F.array(*map(F.lit, domains)), F.col(domain_col)) - 1
     sample = (labelled.select(F.col(id_col).alias("_id"), index.cast("double").alias("_label"))
-              .where("_id is not null and _label >= 0").dropDuplicates(["_id"])
+              .where("_id is not null and _label >= 0")
+              .groupBy("_id").agg(F.mode("_label", True).alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    read = texts.select("id", *_inputs(F.col("text")))
+    read = _terms(texts, "id")
     # The sample is written first, so that only its texts are cut into words.
     train = saved(texts.join(F.broadcast(sample), F.col("id") == F.col("_id")).drop("_id"), "labelled")
-    train = saved(train.select("id", "_label", *_inputs(F.col("text"))), "labelled")
+    train = saved(_terms(train, "_label"), "labelled")
     known = sorted(int(r[0]) for r in train.select("_label").distinct().collect())
     columns = [F.col("id"), F.size("_words").cast("bigint").alias("n_words")]
     if len(known) < 2:
         sure = [1.0 if i in known else 0.0 if known else 1 / len(domains) for i in range(len(domains))]
         return read.select(*columns, F.array(*map(F.lit, sure)).alias("posterior"))
-    model = Pipeline(stages=[
-        HashingTF(numFeatures=TERMS, binary=True, inputCol="_words", outputCol="_terms"),
-        Normalizer(inputCol="_terms", outputCol="_unit"),
-        VectorAssembler(inputCols=["_unit", *SYMBOLS], outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability",
-                           family="multinomial", regParam=1e-3, maxIter=40)]).fit(train)
+    terms = F.concat("_words", "_marks").alias("_terms")
+    counted = CountVectorizer(inputCol="_terms", outputCol="_all", binary=True, minDF=LEAST_DOCUMENTS,
+                              vocabSize=MOST_WORDS)
+    chosen = UnivariateFeatureSelector(featuresCol="_all", labelCol="_label", outputCol="_features",
+                                       selectionMode="fwe")
+    chosen.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHANCE)
+    classifier = LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability",
+                                    family="multinomial", regParam=1e-3, maxIter=60)
+    model = Pipeline(stages=[counted, chosen, classifier]).fit(train.select("_label", terms))
     # The model has a class for each index up to the largest one seen.
     found = vector_to_array("_probability")
     posterior = F.array(*[F.get(found, F.lit(i)) if i <= known[-1] else F.lit(0.0) for i in range(len(domains))])
-    return model.transform(read).select(*columns, posterior.alias("posterior"))
+    return model.transform(read.select(*columns, terms)).select("id", "n_words", posterior.alias("posterior"))
 
 
 def fit_rates(weighted: DataFrame, targets: list[float], max_rate: float | None = None) -> DataFrame:
@@ -116,8 +137,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, flo
     """Rates that give each domain its share ``weights[domain]`` of the corpus' words.
 
     Returns ``<id_col>``, ``n_words``, one ``p_<domain>`` per domain and ``rate``,
-    for every document.  Weights are scaled to sum to one.  Null, empty and
-    blank texts have no words, so their rate follows from their posterior only.
+    for every document.  Weights are scaled to sum to one.  Texts without letters
+    or digits, null ones included, have no words, so their rate follows from their posterior only.
     """
     domains = list(weights)
     posteriors = saved(domain_posteriors(docs, labelled, domains, id_col, text_col, domain_col), "posteriors")
@@ -135,6 +156,6 @@ def drawn(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", seed: int =
     """
     chance = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 20)) / float(1 << 20)
     copies = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
-    wanted = rates.select(id_col, copies.alias("_copies")).where("_copies > 0")
-    return (docs.join(wanted, id_col).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-            .drop("_copies", "_copy"))
+    wanted = rates.select(F.col(id_col).alias("id"), copies.alias("copies")).where("copies > 0")
+    whole = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("doc"))
+    return whole.join(wanted, "id").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")

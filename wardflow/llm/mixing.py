@@ -8,11 +8,12 @@ match its target.  Everything runs on built-in DataFrame functions and MLlib.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, UnivariateFeatureSelector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,11 @@ from wardflow.llm.storage import saved
 
 # Labelled documents the classifier is fitted on, at most.
 TRAINING_ROWS = 20_000
-# Words the classifier may learn from: those in at least so many labelled documents, at most so many,
-# whose link with the domains is no chance find (probability of any false one).
-LEAST_DOCUMENTS = 4
-MOST_WORDS = 1 << 16
-CHANCE = 0.05
+# The classifier reads words linked with a domain, at most so many. They stand in LEAST_DOCUMENTS
+# labelled documents or more, and at most CHANCE_FINDS of them are expected to be there by chance.
+MOST_WORDS = 4_096
+LEAST_DOCUMENTS = 5
+CHANCE_FINDS = 1.0
 MAX_STEPS = 60
 # Rates are written after so many steps, which keeps their expression short.
 STEPS_PER_TABLE = 6
@@ -54,6 +55,31 @@ def _terms(texts: DataFrame, *kept: str) -> DataFrame:
                       .otherwise(F.col("_marks")).alias("_marks"))
 
 
+def telling_terms(train: DataFrame, sizes: dict[int, int]) -> list[str]:
+    """Terms that stand in clearly more or fewer documents of a domain than its share of all documents.
+
+    ``train`` has ``_label`` and ``_terms``; ``sizes`` is the number of documents
+    by label.  If a term in ``n`` documents had no link with a domain of share
+    ``p``, a share of at least ``q`` in it would have a probability of at most
+    ``exp(-n * KL(q, p))``, which also holds for rare terms.
+    """
+    found = [F.count_if(F.col("_label") == i).alias(f"_{i}") for i in sizes]
+    counts = saved(train.select("_label", F.explode(F.array_distinct("_terms")).alias("term"))
+                   .groupBy("term").agg(F.count(F.lit(1)).alias("n"), *found)
+                   .where(F.col("n") >= LEAST_DOCUMENTS), "terms")
+
+    def part(share: Column, expected: float) -> Column:
+        return F.when(share > 0, share * F.ln(share / expected)).otherwise(0.0)
+
+    evidence = []
+    for i, size in sizes.items():
+        p, q = size / sum(sizes.values()), F.col(f"_{i}") / F.col("n")
+        evidence.append(F.col("n") * (part(q, p) + part(1 - q, 1 - p)))
+    least = math.log(max(counts.count(), 1) * 2 * len(sizes) / CHANCE_FINDS)
+    best = counts.select("term", F.greatest(*evidence).alias("evidence")).where(F.col("evidence") > least)
+    return [r["term"] for r in best.orderBy(F.desc("evidence"), "term").limit(MOST_WORDS).collect()]
+
+
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col: str = "doc_id",
                       text_col: str = "text", domain_col: str = "domain", max_rows: int = TRAINING_ROWS) -> DataFrame:
     """``id``, ``n_words`` and ``posterior`` (one probability per entry of ``domains``) of every document.
@@ -79,24 +105,24 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     # The sample is written first, so that only its texts are cut into words.
     train = saved(texts.join(F.broadcast(sample), F.col("id") == F.col("_id")).drop("_id"), "labelled")
     train = saved(_terms(train, "_label"), "labelled")
-    known = sorted(int(r[0]) for r in train.select("_label").distinct().collect())
+    sizes = {int(i): n for i, n in sorted(train.groupBy("_label").count().collect())}
+    known = list(sizes)
     columns = [F.col("id"), F.size("_words").cast("bigint").alias("n_words")]
     if len(known) < 2:
         sure = [1.0 if i in known else 0.0 if known else 1 / len(domains) for i in range(len(domains))]
         return read.select(*columns, F.array(*map(F.lit, sure)).alias("posterior"))
-    terms = F.concat("_words", "_marks").alias("_terms")
-    counted = CountVectorizer(inputCol="_terms", outputCol="_all", binary=True, minDF=LEAST_DOCUMENTS,
-                              vocabSize=MOST_WORDS)
-    chosen = UnivariateFeatureSelector(featuresCol="_all", labelCol="_label", outputCol="_features",
-                                       selectionMode="fwe")
-    chosen.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHANCE)
+    terms = F.concat("_words", "_marks")
+    telling = telling_terms(train.select("_label", terms.alias("_terms")), sizes)
+    # Terms hold no spaces, so one constant carries them all.
+    own = F.array_intersect(terms, F.split(F.lit(" ".join(telling)), " ")).alias("_terms")
+    vectors = CountVectorizerModel.from_vocabulary(telling or ["-"], inputCol="_terms", outputCol="_features")
     classifier = LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability",
                                     family="multinomial", regParam=1e-3, maxIter=60)
-    model = Pipeline(stages=[counted, chosen, classifier]).fit(train.select("_label", terms))
+    model = Pipeline(stages=[vectors, classifier]).fit(saved(train.select("_label", own), "labelled"))
     # The model has a class for each index up to the largest one seen.
     found = vector_to_array("_probability")
     posterior = F.array(*[F.get(found, F.lit(i)) if i <= known[-1] else F.lit(0.0) for i in range(len(domains))])
-    return model.transform(read.select(*columns, terms)).select("id", "n_words", posterior.alias("posterior"))
+    return model.transform(read.select(*columns, own)).select("id", "n_words", posterior.alias("posterior"))
 
 
 def fit_rates(weighted: DataFrame, targets: list[float], max_rate: float | None = None) -> DataFrame:

@@ -48,6 +48,14 @@ def test_even_chunks_laws(spark):
         assert max(lens) - min(lens) <= 1 and lens == sorted(lens, reverse=True) and max(lens) <= 50
 
 
+def test_chunk_counts_tokenize_each_text_once(spark):
+    p = pairs(spark)
+    counts = sm.chunk_counts(p)
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 2
+    built = Counter((r["doc_id"], r["side"]) for r in sm.even_chunks(sm.tokenize_pairs(p)).collect())
+    assert {(r["doc_id"], s): r[c] for r in counts.collect() for s, c in (("admission", "a"), ("discharge", "d"))} == built
+
+
 def test_pairs_and_negatives(spark):
     p = pairs(spark)
     counts = sm.chunk_counts(p)

@@ -191,13 +191,8 @@ FEATURES = ["f_shared", "f_jaccard", "f_adm_cover", "f_dis_cover", "f_adm_len",
 def chunk_samples(pairs: DataFrame, seed: int = 123) -> DataFrame:
     """Aligned positives (label 0) and one negative each (label 1) with both chunks' tokens."""
     tokenized = sm.tokenize_pairs(pairs).select("doc_id", "side", "tokens")
-    counts = sm.chunk_counts(pairs, seed)
     chunks = sm.even_chunks(tokenized, seed)
-    pos = sm.aligned_chunk_pairs(counts, seed)
-    neg = sm.negative_pairs(pos, counts, seed)
-    samples = (pos.select("doc_id", "adm_chunk", F.col("doc_id").alias("dis_doc_id"), "dis_chunk", "label")
-               .unionByName(neg.select("doc_id", "adm_chunk", F.col("neg_doc_id").alias("dis_doc_id"),
-                                       F.col("neg_chunk").alias("dis_chunk"), "label")))
+    samples = sm.matching_samples(pairs, seed)
     adm = chunks.where(F.col("side") == "admission").select("doc_id", F.col("chunk_no").alias("adm_chunk"),
                                                             F.col("tokens").alias("adm_tokens"))
     dis = chunks.where(F.col("side") == "discharge").select(F.col("doc_id").alias("dis_doc_id"),
@@ -206,18 +201,23 @@ def chunk_samples(pairs: DataFrame, seed: int = 123) -> DataFrame:
     return samples.join(adm, ["doc_id", "adm_chunk"]).join(dis, ["dis_doc_id", "dis_chunk"])
 
 
+def matcher_rows(pairs: DataFrame, seed: int) -> DataFrame:
+    """Keys, label and features of the samples of ``pairs``, saved because fitting and scoring read them repeatedly."""
+    rows = overlap_features(chunk_samples(pairs, seed))
+    return rows.select("doc_id", "label", F.col("label").cast("double").alias("label_d"), *FEATURES) \
+        .checkpoint(eager=True)
+
+
 def train_pair_matcher(train_pairs: DataFrame, val_pairs: DataFrame, model_path: str,
                        seed: int = 123) -> tuple[DataFrame, float | None]:
     """Fit on samples of ``train_pairs``, score samples of ``val_pairs``: ``(id, y, score, pred)`` and accuracy."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label_d", regParam=0.01, maxIter=50)
     pipe = Pipeline(stages=[assembler, lr])
-    train = overlap_features(chunk_samples(train_pairs, seed)).withColumn("label_d", F.col("label").cast("double"))
-    model = pipe.fit(train)
+    model = pipe.fit(matcher_rows(train_pairs, seed))
     model.write().save(model_path)
     model = PipelineModel.load(model_path)
-    val = overlap_features(chunk_samples(val_pairs, seed)).withColumn("label_d", F.col("label").cast("double"))
-    scored = model.transform(val).select(
+    scored = model.transform(matcher_rows(val_pairs, seed)).select(
         F.col("doc_id").alias("id"), F.col("label").cast("int").alias("y"),
         vector_to_array("probability")[1].alias("score"))
     out = scored.withColumn("pred", (F.col("score") >= 0.5).cast("int"))

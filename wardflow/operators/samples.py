@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from wardflow.functions.random import seeded_hash
 from wardflow.operators.splits import DEFAULT_SEED, global_rank, hash_rank
+from wardflow.session import work_root
 
 # A token: a maximal run of Unicode letters or digits, or one other non-white-space character.
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"
@@ -102,9 +103,17 @@ def token_vocabulary(tokenized: DataFrame) -> DataFrame:
     return ranked.select("token", "count", (F.col("rank") + len(SPECIAL_TOKENS) - 1).cast("int").alias("id"))
 
 
+def chunk_number(n_tokens: Column, size: Column) -> Column:
+    """How many chunks a text of ``n_tokens`` gives: ``ceil(L / size)``, at least one."""
+    return F.greatest(F.ceil(n_tokens / size), F.lit(1)).cast("int")
+
+
 def chunk_plan(n_tokens: Column, size: Column) -> Column:
-    """``array<struct<start, len>>`` of nearly equal chunks: ``n = ceil(L / size)``, longer chunks first."""
-    n = F.greatest(F.ceil(n_tokens / size), F.lit(1)).cast("int")
+    """``array<struct<start, len>>`` of nearly equal chunks, longer chunks first.
+
+    ``n_tokens`` is evaluated again for every chunk, so pass a stored column, not the tokenization itself.
+    """
+    n = chunk_number(n_tokens, size)
     q = F.floor(n_tokens / n).cast("int")
     r = (n_tokens - q * n).cast("int")
     return F.transform(F.sequence(F.lit(0), n - 1), lambda k: F.struct(
@@ -132,7 +141,7 @@ def chunk_counts(pairs: DataFrame, seed: int = DEFAULT_SEED, key: str = "doc_id"
     seeded sizes as ``even_chunks``, so no chunk is built and nothing shuffles.
     """
     def n(side: str) -> Column:
-        return F.size(chunk_plan(token_count(side), chunk_size(seed, F.col(key), F.lit(side))))
+        return chunk_number(token_count(side), chunk_size(seed, F.col(key), F.lit(side)))
     return pairs.select(key, n("admission").alias("a"), n("discharge").alias("d"))
 
 
@@ -156,9 +165,9 @@ def aligned_chunk_pairs(counts: DataFrame, seed: int = DEFAULT_SEED, key: str =
         lambda e: e["j"])
     pick = F.transform(F.sequence(F.lit(0), F.col("a") - 1), lambda i: F.struct(
         i.alias("adm_chunk"),
-        F.when(i < F.col("d"), F.element_at(perm, i + 1))
+        F.when(i < F.col("d"), F.element_at("_perm", i + 1))
         .otherwise((seeded_hash(seed, F.col(key), i, F.lit("reuse")) % F.col("d")).cast("int")).alias("dis_chunk")))
-    return counts.select(key, F.inline(pick)).select(key, F.col("adm_chunk").cast("int"),
+    return counts.select(key, "a", "d", perm.alias("_perm")).select(key, F.inline(pick)).select(key, F.col("adm_chunk").cast("int"),
                                                      F.col("dis_chunk").cast("int"), F.lit(0).alias("label"))
 
 
@@ -185,6 +194,20 @@ def negative_pairs(positives: DataFrame, counts: DataFrame, seed: int = DEFAULT_
                     F.lit(1).alias("label")))
 
 
+def matching_samples(pairs: DataFrame, seed: int = DEFAULT_SEED, key: str = "doc_id") -> DataFrame:
+    """Aligned positives (label 0) and one negative each (label 1), as chunk keys of both sides.
+
+    The chunk counts are read several times below, so they are saved first and the texts tokenized once for them.
+    """
+    work_root(pairs.sparkSession)
+    counts = chunk_counts(pairs, seed, key).checkpoint(eager=True)
+    pos = aligned_chunk_pairs(counts, seed, key)
+    neg = negative_pairs(pos, counts, seed, key)
+    return (pos.select(key, "adm_chunk", F.col(key).alias("dis_" + key), "dis_chunk", "label")
+            .unionByName(neg.select(key, "adm_chunk", F.col("neg_" + key).alias("dis_" + key),
+                                    F.col("neg_chunk").alias("dis_chunk"), "label")))
+
+
 def truncate_lengths(a: Column, b: Column, max_seq_len: int = MAX_SEQ_LEN) -> tuple[Column, Column]:
     """Kept lengths when the longer side loses its last token first (the second side on ties)."""
     budget = max_seq_len - 3
@@ -256,13 +279,8 @@ def pretraining_samples(pairs: DataFrame, seed: int = DEFAULT_SEED, max_seq_len:
     on the chunk keys, truncated by their lengths and encoded.
     """
     tokenized = tokenize_pairs(pairs, key).select(key, "side", "tokens")
-    counts = chunk_counts(pairs, seed, key)
     chunks = even_chunks(tokenized, seed, key)
-    pos = aligned_chunk_pairs(counts, seed, key)
-    neg = negative_pairs(pos, counts, seed, key)
-    samples = (pos.select(key, "adm_chunk", F.col(key).alias("dis_" + key), "dis_chunk", "label")
-               .unionByName(neg.select(key, "adm_chunk", F.col("neg_" + key).alias("dis_" + key),
-                                       F.col("neg_chunk").alias("dis_chunk"), "label")))
+    samples = matching_samples(pairs, seed, key)
     vocab = token_vocabulary(tokenized)
     ids = token_ids(chunks, vocab, [key, "side", "chunk_no"], ["tokens"])
     adm = ids.where(F.col("side") == "admission").select(key, F.col("chunk_no").alias("adm_chunk"),

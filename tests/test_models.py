@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from wardflow.operators import metrics as mt
@@ -51,6 +52,23 @@ def test_search_marks_one_best(spark, rows, tmp_path):
     assert best["best"]
 
 
+def test_search_reads_each_text_once(spark, rows, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    path = str(tmp_path / "best")
+    res = md.tune_classifier(rows.withColumn("text", counted("text")), "flag", n_settings=2, seed=1, model_path=path)
+    best = res.where("best").first()
+    assert read.value == 160  # the rows of train and val
+    # The saved model is the best setting, fitted on the training rows.
+    val = md.score_text_classifier(PipelineModel.load(path), rows.where("split = 'val'"), "flag", 2)
+    assert md.validation_auroc(val, 2) == pytest.approx(best["val_auroc"], abs=1e-3)
+
+
 def test_multilabel_without_words_or_labels(spark):
     rows = spark.createDataFrame([(1, "a b", "401", "train"), (2, None, None, "test"), (3, "b", "401", "test")],
                                  "id long, text string, short_codes string, split string")

@@ -17,19 +17,25 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from wardflow.operators import metrics as mt
 from wardflow.operators import samples as sm
 
 WORD = r"(?U)[\p{L}\p{N}]+"
 NUM_FEATURES = 1 << 16
+# Settings fitted side by side. Each keeps its own copy of the training vectors while it is fitted.
+FITS_AT_ONCE = 3
 
 
 def balanced_weights(rows: DataFrame, label_col: str) -> DataFrame:
@@ -82,9 +88,16 @@ def long_predictions(scored: DataFrame, n_classes: int) -> DataFrame:
 
 def fit_text_classifier(train: DataFrame, label_col: str, n_classes: int, reg_param: float,
                         elastic_net: float = 0.0, balanced: bool = True, max_iter: int = 50) -> PipelineModel:
+    """The fitted pipeline. Words are counted once, for both the document frequencies and the model."""
     weights = balanced_weights(train, label_col) if balanced else None
-    pipe = text_pipeline(reg_param, elastic_net, max_iter, weighted=balanced, multinomial=n_classes > 2)
-    return pipe.fit(_prepared(train, label_col, weights))
+    tok, tf, idf, lr = text_pipeline(reg_param, elastic_net, max_iter, weighted=balanced,
+                                     multinomial=n_classes > 2).getStages()
+    counts = tf.transform(tok.transform(_prepared(train, label_col, weights))).drop("text", "words").persist()
+    try:
+        fitted = Pipeline(stages=[idf, lr]).fit(counts)
+    finally:
+        counts.unpersist()
+    return PipelineModel(stages=[tok, tf, *fitted.stages])
 
 
 def score_text_classifier(model: PipelineModel, rows: DataFrame, label_col: str, n_classes: int) -> DataFrame:
@@ -129,43 +142,62 @@ def sample_settings(n: int, seed: int) -> list[dict]:
     return out
 
 
+def validation_aurocs(models: Sequence[LogisticRegressionModel], val: DataFrame) -> list[float | None]:
+    """Exact AUROC of each binary model on ``val``, from one scoring pass and one sort for all models."""
+    scored = val
+    for i, model in enumerate(models):
+        view = model.copy().setRawPredictionCol("").setPredictionCol("").setProbabilityCol(f"p_{i}")
+        scored = view.transform(scored)
+    scores = F.array(*[vector_to_array(f"p_{i}")[1] for i in range(len(models))])
+    once = scored.select("id", (F.col("label_index") == 1).cast("int").alias("y"), scores.alias("scores")) \
+        .dropDuplicates(["id"])
+    found = mt.auroc_by_group(once.select("y", F.posexplode("scores").alias("model", "score")), ["model"]).collect()
+    by_model = {r["model"]: r["auroc"] for r in found}
+    return [by_model.get(i) for i in range(len(models))]
+
+
 def tune_classifier(rows: DataFrame, label_col: str, n_settings: int = 20, seed: int = 123,
                     model_path: str | None = None) -> DataFrame:
     """One row per tried setting with its validation AUROC; ``best`` marks the highest (lowest trial on ties).
 
-    Text features are computed once (hashed TF-IDF fitted on ``train``) and
-    saved with the rows, so each trial only fits the linear model.
+    Texts are read once: their features are kept for every fit, the scoring of
+    ``val`` and the final fit of the best setting. A few settings are fitted
+    side by side, and all are scored in one pass.
     """
     spark = rows.sparkSession
-    train = rows.where(F.col("split") == "train")
-    feats_model = Pipeline(stages=text_pipeline().getStages()[:3]).fit(_prepared(train, label_col, None))
-    weights = balanced_weights(train, label_col)
-    feats = feats_model.transform(_prepared(rows.where(F.col("split").isin("train", "val")), label_col, None)) \
+    weights = balanced_weights(rows.where(F.col("split") == "train"), label_col)
+    tok, tf, idf = text_pipeline().getStages()[:3]
+    counts = tf.transform(tok.transform(_prepared(rows.where(F.col("split").isin("train", "val")), label_col, None))) \
         .join(F.broadcast(weights.select(F.col(label_col).cast("double").alias("label_index"), "weight")),
-              "label_index", "left")
-    feats = feats.select("id", "split", "label_index", "features", F.coalesce("weight", F.lit(1.0)).alias("weight"))
-    from wardflow.session import work_root
-    work_root(spark)
-    feats = feats.checkpoint(eager=True)
-    tr, va = feats.where(F.col("split") == "train"), feats.where(F.col("split") == "val")
-    results = []
-    for trial, s in enumerate(sample_settings(n_settings, seed), start=1):
-        lr = LogisticRegression(featuresCol="features", labelCol="label_index", regParam=s["reg_param"],
-                                elasticNetParam=s["elastic_net"], maxIter=s["max_iter"])
-        if s["balanced"]:
-            lr.setWeightCol("weight")
-        model = lr.fit(tr)
-        auc = validation_auroc(long_predictions(model.transform(va), 2), 2)
-        setting = f"reg_param={s['reg_param']},elastic_net={s['elastic_net']},max_iter={s['max_iter']}"
-        results.append((trial, setting, s["balanced"], auc, s))
-    ranked = sorted(results, key=lambda r: (-(r[3] if r[3] is not None and not math.isnan(r[3]) else -1.0), r[0]))
-    best_trial = ranked[0][0]
-    if model_path is not None:
-        s = ranked[0][4]
-        fit_text_classifier(train, label_col, 2, s["reg_param"], s["elastic_net"], s["balanced"], s["max_iter"]) \
-            .write().save(model_path)
+              "label_index", "left") \
+        .select("id", "split", "label_index", "tf", F.coalesce("weight", F.lit(1.0)).alias("weight")).persist()
+    try:
+        idf_model = idf.fit(counts.where(F.col("split") == "train"))
+        feats = idf_model.transform(counts).drop("tf").persist()
+        feats.count()
+    finally:
+        counts.unpersist()
+    try:
+        tr, va = feats.where(F.col("split") == "train"), feats.where(F.col("split") == "val")
+
+        def fit(s: dict) -> LogisticRegressionModel:
+            return text_pipeline(s["reg_param"], s["elastic_net"], s["max_iter"],
+                                 weighted=s["balanced"]).getStages()[-1].fit(tr)
+
+        settings = sample_settings(n_settings, seed)
+        with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+            fits = [pool.submit(inheritable_thread_target(spark)(partial(fit, s))) for s in settings]
+            models = [f.result() for f in fits]
+        aucs = validation_aurocs(models, va)
+        best = max(range(len(settings)),
+                   key=lambda i: (aucs[i] if aucs[i] is not None and not math.isnan(aucs[i]) else -1.0, -i))
+        if model_path is not None:
+            PipelineModel(stages=[tok, tf, idf_model, fit(settings[best])]).write().save(model_path)
+    finally:
+        feats.unpersist()
     return spark.createDataFrame(
-        [(t, st, b, a, t == best_trial) for t, st, b, a, _ in results],
+        [(i + 1, f"reg_param={s['reg_param']},elastic_net={s['elastic_net']},max_iter={s['max_iter']}", s["balanced"],
+          aucs[i], i == best) for i, s in enumerate(settings)],
         "trial int, setting string, balanced boolean, val_auroc double, best boolean")
 
 
